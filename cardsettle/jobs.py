@@ -12,8 +12,14 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsettle.operators import fees, quality
+from cardsettle import layout
+from cardsettle.operators import fees, ledger, quality, star
 from cardsettle.operators.rate_cards import card_rates, rate_card as _rate_card
+from cardsettle.plans import lifecycle
+from cardsettle.plans import load as load_plans
+from cardsettle.plans.load import daily_run, load_files
+from cardsettle.plans.warehouse import Warehouse
+from cardsettle.session import new_work_dir
 from cardsettle.sources import statements
 from cardsettle.sources.tables import read_table
 
@@ -193,3 +199,176 @@ def store_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def file_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.file_verdicts(_files(spark, tables_dir), _t(spark, tables_dir, "loja"))
+
+
+# ---------------------------------------------------------------------------
+# Ledger and folders
+# ---------------------------------------------------------------------------
+
+
+def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.file_inventory(_files(spark, tables_dir))
+
+
+def ledger_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.ledger_status(_t(spark, tables_dir, "controle_arquivos")).drop("id")
+
+
+def processed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.processed_files(_t(spark, tables_dir, "controle_arquivos"))
+
+
+def audit_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.audit_columns(_t(spark, tables_dir, "controle_arquivos"))
+
+
+def file_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.file_plan(_files(spark, tables_dir), _t(spark, tables_dir, "controle_arquivos"))
+
+
+def file_desync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.file_desync(file_plan(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Star schema rows and checks
+# ---------------------------------------------------------------------------
+
+
+def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.accepted_lines(_files(spark, tables_dir), _t(spark, tables_dir, "loja"))
+
+
+def fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.fact_rows(_accepted(spark, tables_dir))
+
+
+def dim_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.dim_calendar(_accepted(spark, tables_dir))
+
+
+def dim_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.dim_store(_accepted(spark, tables_dir))
+
+
+def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.dim_product(_accepted(spark, tables_dir))
+
+
+def dim_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.dim_payment(_accepted(spark, tables_dir))
+
+
+def dimension_new_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.dimension_new_members(
+        _accepted(spark, tables_dir),
+        _t(spark, tables_dir, "loja"),
+        _t(spark, tables_dir, "produto"),
+        _t(spark, tables_dir, "pagamento"),
+    )
+
+
+def _star_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]:
+    return tuple(_t(spark, tables_dir, n) for n in ("transacoes", "loja", "produto", "pagamento", "controle_arquivos"))
+
+
+def star_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    transacoes, loja, produto, pagamento, led = _star_tables(spark, tables_dir)
+    return star.star_view(transacoes, produto, pagamento, loja, led)
+
+
+def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.duplicate_keys(*_star_tables(spark, tables_dir))
+
+
+def orphan_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.orphan_facts(*_star_tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Loads into a warehouse
+# ---------------------------------------------------------------------------
+
+# The day after the latest statement: the run date of the standard loads.
+RUN_DATE = _dt.date(2026, 1, 7)
+IMPORT_TIME = _dt.datetime(2026, 1, 6, 23, 59, 59)
+UNKNOWN_FILE = "EXTRATO_UNKNOWN"
+
+
+def warehouse_from_tables(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> Warehouse:
+    """A new warehouse in the shared work folder holding the given tables as
+    its committed starting state."""
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    wh.import_tables({n: _t(spark, tables_dir, n) for n in names}, "import", IMPORT_TIME)
+    return wh
+
+
+_LOAD_TABLES = ("loja", "produto", "pagamento", "controle_arquivos")
+_ALL_TABLES = ("transacoes", "loja", "produto", "pagamento", "controle_arquivos")
+
+
+def load_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every statement file; one row per name with its outcome."""
+    wh = warehouse_from_tables(spark, tables_dir, _LOAD_TABLES)
+    run = load_files(wh, _files(spark, tables_dir), RUN_DATE)
+    return run.report().select("file_name", "status", "detail_rows", "errors")
+
+
+def ledger_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger rows one load of every statement file appends."""
+    wh = warehouse_from_tables(spark, tables_dir, ("loja", "produto", "pagamento"))
+    run = load_files(wh, _files(spark, tables_dir), RUN_DATE)
+    return wh.ledger().where(F.col("load_id") == run.load_id).select(
+        "nome_arquivo", "data_geracao", "status_processamento", "erro_processamento", "caminho_arquivo"
+    )
+
+
+def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse_from_tables(spark, tables_dir, _ALL_TABLES)
+    return daily_run(wh, _files(spark, tables_dir), RUN_DATE).outcome()
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse_from_tables(spark, tables_dir, _ALL_TABLES)
+    return load_plans.run_summary(daily_run(wh, _files(spark, tables_dir), RUN_DATE))
+
+
+def _first_loaded_name(spark: SparkSession, tables_dir: str, with_copy: bool) -> str | None:
+    ok = _t(spark, tables_dir, "controle_arquivos").where(F.col("status_processamento") == layout.STATUS_OK)
+    names = ok.select(F.col("nome_arquivo").alias("file_name"))
+    if with_copy:
+        names = names.join(_files(spark, tables_dir).select("file_name"), "file_name", "left_semi")
+    row = names.agg(F.min("file_name")).first()
+    return row[0] if row else None
+
+
+def reload_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload the first loaded file that still has a copy; its visible facts."""
+    name = _first_loaded_name(spark, tables_dir, with_copy=True)
+    wh = warehouse_from_tables(spark, tables_dir, _ALL_TABLES)
+    load_plans.reload_file(wh, _files(spark, tables_dir), name, RUN_DATE)
+    return load_plans.visible_facts_of(wh, name).select(
+        "nsu_host_transacao", "tipo_lancamento", "numero_parcela", "valor_bruto_venda", "valor_liquido_venda", "valor_bruto_parcela"
+    )
+
+
+def delete_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete the first loaded file, then an unknown name."""
+    name = _first_loaded_name(spark, tables_dir, with_copy=False)
+    wh = warehouse_from_tables(spark, tables_dir, ("transacoes", "controle_arquivos"))
+    at = _dt.datetime.combine(RUN_DATE, _dt.time(12, 0))
+    first = load_plans.delete_file(wh, name, at)
+    second = load_plans.delete_file(wh, UNKNOWN_FILE, at)
+    return first.unionByName(second)
+
+
+def backfill_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse_from_tables(spark, tables_dir, _ALL_TABLES)
+    return load_plans.backfill_by_day(wh, _files(spark, tables_dir))
+
+
+def warehouse_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    location = new_work_dir(spark, "catalog")
+    database = "cardsettle_" + location.rsplit("-", 1)[-1][:12]
+    tables = {n: _t(spark, tables_dir, n) for n in _ALL_TABLES}
+    return lifecycle.lifecycle(spark, database, location, tables)

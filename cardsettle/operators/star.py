@@ -14,7 +14,9 @@ from cardsettle import layout
 from cardsettle.operators import quality
 from cardsettle.sources.statements import detail_lines, details_text
 
-ARCHIVE_FIRST = F.when(F.col("folder") == layout.ARCHIVE, 0).otherwise(1)
+
+def _archive_first():
+    return F.when(F.col("folder") == layout.ARCHIVE, 0).otherwise(1)
 
 
 def chosen_copies(files: DataFrame) -> DataFrame:
@@ -22,7 +24,7 @@ def chosen_copies(files: DataFrame) -> DataFrame:
     first by path if several), else its remote copy. All file columns kept."""
     names = files.where(quality.is_statement_name(F.col("file_name")))
     pick = names.groupBy("file_name").agg(
-        F.min(F.struct(ARCHIVE_FIRST.alias("rank"), F.col("file_path"))).alias("m")
+        F.min(F.struct(_archive_first().alias("rank"), F.col("file_path"))).alias("m")
     ).select(F.col("m.file_path").alias("file_path"))
     return names.join(pick, "file_path", "left_semi")
 

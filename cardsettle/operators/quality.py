@@ -432,3 +432,4 @@ def file_verdicts(files: DataFrame, loja: DataFrame, **gate_options) -> DataFram
     checked = checked_lines(text, loja)
     conflicts = store_attribute_conflicts_of(store_sets(text), loja)
     return verdicts_of(gate, checked, conflicts)
+

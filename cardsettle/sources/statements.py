@@ -148,18 +148,22 @@ def detail_lines(files: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def detail_field_columns(line: Column) -> list[Column]:
-    """The 49 detail fields as text: stripped, zero-filled where the layout
-    says so, and money given its implied decimal point."""
-    cols = []
+def detail_field_exprs(line: Column) -> dict[str, Column]:
+    """The 49 detail fields of ``line`` as text: stripped, zero-filled where
+    the layout says so, and money given its implied decimal point."""
+    exprs = {}
     for f in layout.DETAIL_FIELDS:
         c = strip(cut(line, f.pos, f.length))
         if f.zfill:
             c = zfill(c, f.length)
         if f.kind == "money":
             c = implied_decimal(c)
-        cols.append(c.alias(f.name))
-    return cols
+        exprs[f.name] = c
+    return exprs
+
+
+def detail_field_columns(line: Column) -> list[Column]:
+    return [c.alias(name) for name, c in detail_field_exprs(line).items()]
 
 
 def details_text(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cardsettle import layout
 from cardsettle.functions.codes import lookup
 from cardsettle.functions.text import MONEY_PATTERN, cut, digits, yyyymmdd
-from cardsettle.sources.statements import details_text, detail_lines, envelope
+from cardsettle.sources.statements import detail_count, details_text, lines_of_rows, with_lines
 
 
 def is_statement_name(name: Column) -> Column:
@@ -65,25 +65,34 @@ def gate_reason(
     )
 
 
-def gated_envelope(files: DataFrame, **gate_options) -> DataFrame:
-    """Envelope of every statement-named file copy with its gate reason and
-    header date (null unless a real date)."""
-    env = envelope(files.where(is_statement_name(F.col("file_name"))))
-    reason = gate_reason(
-        F.col("line_count"), F.col("first_line"), F.col("last_line"), F.col("detail_count"), **gate_options
-    )
-    header = F.when(F.col("first_line").startswith(layout.HEADER_TYPE), F.col("first_line"))
-    return env.select(
-        "file_path",
-        "file_name",
-        "folder",
-        "line_count",
-        "detail_count",
-        reason.alias("reason"),
+def gated_files(files: DataFrame, **gate_options) -> DataFrame:
+    """Statement-named file copies with their decoded ``lines``, line and
+    detail counts, gate ``reason`` (null when the envelope passes) and header
+    date (null unless a real date). The gate is a column of the file's own
+    row, so passing lines are taken from the same row without a join."""
+    base = with_lines(files.where(is_statement_name(F.col("file_name"))))
+    first = F.try_element_at("lines", F.lit(1))
+    last = F.when(F.col("line_count") >= 1, F.try_element_at("lines", F.lit(-1)))
+    details = detail_count(F.col("lines"), F.col("line_count"))
+    header = F.when(first.startswith(layout.HEADER_TYPE), first)
+    return base.select(
+        *[c for c in files.columns if c != "content"],
+        "lines",
+        F.col("line_count").cast("int").alias("line_count"),
+        details.cast("int").alias("detail_count"),
+        gate_reason(F.col("line_count"), first, last, details, **gate_options).alias("reason"),
         yyyymmdd(cut(header, 9, 8)).alias("header_date"),
     )
 
 
+GATE_COLUMNS = ["file_path", "file_name", "folder", "line_count", "detail_count", "reason", "header_date"]
+
+
+def gated_envelope(files: DataFrame, **gate_options) -> DataFrame:
+    """Per statement-named copy: name, folder, counts, gate reason, header date."""
+    return gated_files(files, **gate_options).select(*GATE_COLUMNS)
+
+
 def header_gate(files: DataFrame, **gate_options) -> DataFrame:
     """Per statement-named file copy: passes, and the first failing reason."""
     return gated_envelope(files, **gate_options).select(
@@ -91,10 +100,9 @@ def header_gate(files: DataFrame, **gate_options) -> DataFrame:
     )
 
 
-def passing_files(files: DataFrame, **gate_options) -> DataFrame:
-    """File copies (all their columns) whose envelope passes the gate."""
-    ok = header_gate(files, **gate_options).where("passes").select("file_path")
-    return files.join(ok, "file_path", "left_semi")
+def passing_text(gated: DataFrame, *extra: str) -> DataFrame:
+    """Detail lines, cut into text fields, of the gated copies that pass."""
+    return details_text(lines_of_rows(gated, *extra, keep_file=F.col("reason").isNull()), keep=extra)
 
 
 # ---------------------------------------------------------------------------
@@ -252,7 +260,7 @@ def typed_columns() -> list[Column]:
 
 def typed_transactions(files: DataFrame, **gate_options) -> DataFrame:
     """Typed detail lines of the file copies that pass the envelope gate."""
-    text = details_text(detail_lines(passing_files(files, **gate_options)))
+    text = _gated_text(files, **gate_options)
     return text.select("file_path", "line_no", *typed_columns())
 
 
@@ -303,7 +311,7 @@ CHECK_MESSAGES = {
 
 
 def _gated_text(files: DataFrame, **gate_options) -> DataFrame:
-    return details_text(detail_lines(passing_files(files, **gate_options)))
+    return passing_text(gated_files(files, **gate_options))
 
 
 def validation_errors(files: DataFrame, **gate_options) -> DataFrame:
@@ -425,11 +433,22 @@ def verdicts_of(
     )
 
 
+def conflicts_of_checked(checked: DataFrame, loja: DataFrame) -> DataFrame:
+    """Store conflicts from checked lines (their ``s_`` text columns)."""
+    sets = checked.select(
+        "file_path",
+        F.col(f"s_{layout.STORE_KEY}").alias(layout.STORE_KEY),
+        *[F.col(f"s_{a}").alias(a) for a in layout.STORE_ATTRIBUTES],
+    ).distinct()
+    return store_attribute_conflicts_of(sets, loja)
+
+
 def file_verdicts(files: DataFrame, loja: DataFrame, **gate_options) -> DataFrame:
-    """Verdict of every statement-named file copy, before anything is written."""
-    gate = gated_envelope(files, **gate_options)
-    text = _gated_text(files, **gate_options)
-    checked = checked_lines(text, loja)
-    conflicts = store_attribute_conflicts_of(store_sets(text), loja)
-    return verdicts_of(gate, checked, conflicts)
+    """Verdict of every statement-named file copy, before anything is written.
+    Each branch of the verdict (rules, constraints, store sets) keeps only the
+    columns it needs, so the typed values it does not use are never built."""
+    gated = gated_files(files, **gate_options)
+    gate = gated.select(*GATE_COLUMNS)
+    checked = checked_lines(passing_text(gated), loja)
+    return verdicts_of(gate, checked, conflicts_of_checked(checked, loja))
 

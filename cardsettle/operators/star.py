@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cardsettle import layout
 from cardsettle.operators import quality
-from cardsettle.sources.statements import detail_lines, details_text
 
 
 def _archive_first():
@@ -29,23 +28,21 @@ def chosen_copies(files: DataFrame) -> DataFrame:
     return names.join(pick, "file_path", "left_semi")
 
 
-def checked_copies(copies: DataFrame, loja: DataFrame, **gate_options) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Gate rows, checked detail lines and store conflicts of ``copies``."""
-    gate = quality.gated_envelope(copies, **gate_options)
-    ok = gate.where(F.col("reason").isNull()).select("file_path")
-    text = details_text(
-        detail_lines(copies.join(ok, "file_path", "left_semi"), "file_name"), keep=("file_name",)
-    )
-    checked = quality.checked_lines(text, loja, keep=("file_name",))
-    conflicts = quality.store_attribute_conflicts_of(quality.store_sets(text), loja)
-    return gate, checked, conflicts
+def checked_copies(copies: DataFrame, loja: DataFrame, **gate_options) -> tuple[DataFrame, DataFrame]:
+    """Gate rows and checked detail lines (with ``file_name``) of ``copies``."""
+    gated = quality.gated_files(copies, **gate_options)
+    gate = gated.select(*quality.GATE_COLUMNS)
+    text = quality.passing_text(gated, "file_name")
+    return gate, quality.checked_lines(text, loja, keep=("file_name",))
 
 
 def accepted_lines(files: DataFrame, loja: DataFrame, **gate_options) -> DataFrame:
-    """Typed detail lines of the chosen copies that are accepted as a whole."""
+    """Typed detail lines of the chosen copies that are accepted as a whole.
+    The verdict branch keeps only rule, constraint and store columns; the
+    rows branch is semi-joined with the accepted paths (one row per file)."""
     copies = chosen_copies(files)
-    gate, checked, conflicts = checked_copies(copies, loja, **gate_options)
-    verdicts = quality.verdicts_of(gate, checked, conflicts)
+    gate, checked = checked_copies(copies, loja, **gate_options)
+    verdicts = quality.verdicts_of(gate, checked, quality.conflicts_of_checked(checked, loja))
     accepted = verdicts.where("accepted").select("file_path")
     return checked.join(accepted, "file_path", "left_semi")
 

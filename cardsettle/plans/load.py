@@ -81,7 +81,7 @@ def load_files(
 
     loja = wh.dimension("loja")
     copies = star.chosen_copies(files)
-    gate, checked, conflicts = star.checked_copies(copies, loja, **gate_options)
+    gate, checked = star.checked_copies(copies, loja, **gate_options)
 
     # Stage the checked lines and the per-copy gate rows once; everything
     # below reads these stored rows.
@@ -89,14 +89,7 @@ def load_files(
     gate.write.mode("overwrite").parquet(f"{staging}/gate")
     checked = spark.read.parquet(f"{staging}/checked")
     gate = spark.read.parquet(f"{staging}/gate")
-    conflicts = quality.store_attribute_conflicts_of(
-        checked.select(
-            "file_path",
-            F.col(f"s_{layout.STORE_KEY}").alias(layout.STORE_KEY),
-            *[F.col(f"s_{a}").alias(a) for a in layout.STORE_ATTRIBUTES],
-        ).distinct(),
-        loja,
-    )
+    conflicts = quality.conflicts_of_checked(checked, loja)
     verdicts = quality.verdicts_of(gate, checked, conflicts)
     verdicts.write.mode("overwrite").parquet(f"{staging}/verdicts")
     verdicts = spark.read.parquet(f"{staging}/verdicts")

@@ -18,6 +18,7 @@ def build_session(master: str | None = None, app_name: str = "cardsettle", **con
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     defaults.update(conf)
     for key, value in defaults.items():
@@ -40,6 +41,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc._jsc.sc().getCheckpointDir().get()
 
 
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from
+    the stored rows: later branches read them instead of recomputing the
+    plan, and a lost executor recomputes from storage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, prefix: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

@@ -16,10 +16,26 @@ from cardsettle import layout
 from cardsettle.functions.text import cut, decode_latin1, implied_decimal, split_lines, strip, zfill
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Spread file rows over at least as many tasks as the cluster has cores.
+
+    A listing of many small statement files can arrive as a handful of
+    splits, which would parse every line in a few tasks. Large inputs already
+    have enough splits and are left as they are, so this adds no shuffle at
+    scale; small ones are hash-partitioned by path."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, "file_path")
+
+
 def with_lines(files: DataFrame) -> DataFrame:
-    """Add ``lines`` (the decoded lines of the file) and ``line_count``."""
+    """Replace ``content`` with ``lines`` (the decoded lines of the file) and
+    ``line_count``. Files are decoded once, where they are read; the decoded
+    rows are then spread so that per-line work runs on every core."""
     lines = split_lines(decode_latin1(F.col("content")))
-    return files.withColumn("lines", lines).withColumn("line_count", F.size("lines"))
+    decoded = files.withColumn("lines", lines).withColumn("line_count", F.size("lines")).drop("content")
+    return spread(decoded)
 
 
 def statement_lines(files: DataFrame) -> DataFrame:
@@ -62,13 +78,20 @@ def trailer_columns(trailer: Column) -> list[Column]:
     return [cut(trailer, pos, length).alias(name) for name, pos, length in layout.TRAILER_FIELDS]
 
 
+def _present(value: Column, name: str) -> Column:
+    """Generator giving ``value`` as one row when it is not null, else no row.
+
+    Used instead of a filter on values computed from the decoded lines: such
+    a filter is pushed down to the scan and would decode the file once per
+    reference to the value."""
+    return F.explode(F.array_compact(F.array(value))).alias(name)
+
+
 def statement_headers(files: DataFrame) -> DataFrame:
     """One row per file whose first line is an A0 header, with its ten fields."""
     return (
         with_lines(files.select("file_path", "content"))
-        .where(F.size("lines") >= 1)
-        .select("file_path", _header_line().alias("header"))
-        .where(F.col("header").isNotNull())
+        .select("file_path", _present(_header_line(), "header"))
         .select("file_path", *header_columns(F.col("header")))
     )
 
@@ -77,9 +100,7 @@ def statement_trailers(files: DataFrame) -> DataFrame:
     """One row per file whose last line is an A9 trailer, with its three fields."""
     return (
         with_lines(files.select("file_path", "content"))
-        .where(F.size("lines") >= 1)
-        .select("file_path", _trailer_line().alias("trailer"))
-        .where(F.col("trailer").isNotNull())
+        .select("file_path", _present(F.when(F.col("line_count") >= 1, _trailer_line()), "trailer"))
         .select("file_path", *trailer_columns(F.col("trailer")))
     )
 
@@ -136,12 +157,24 @@ def file_summary(files: DataFrame) -> DataFrame:
 def detail_lines(files: DataFrame, *extra: str) -> DataFrame:
     """CV lines strictly between the first and the last line of each file:
     file_path, line_no, the raw line and any ``extra`` file columns."""
-    base = with_lines(files.select("file_path", "content", *extra))
+    return lines_of_rows(with_lines(files.select("file_path", "content", *extra)), *extra)
+
+
+def lines_of_rows(base: DataFrame, *extra: str, keep_file: Column | None = None) -> DataFrame:
+    """Detail lines of file rows that already carry ``lines``/``line_count``.
+
+    With ``keep_file``, files where it is false contribute no lines. This is
+    done inside the explode rather than as a filter on the files: a filter
+    on values computed from the decoded lines would be pushed down to the
+    scan and decode every file once per reference."""
+    middle = _middle(F.col("lines"), F.col("line_count"))
+    if keep_file is not None:
+        middle = F.when(keep_file, middle)
     return (
         base.select(
             "file_path",
             *extra,
-            F.posexplode(_middle(F.col("lines"), F.col("line_count"))).alias("pos", "line"),
+            F.posexplode(middle).alias("pos", "line"),
         )
         .where(F.col("line").startswith(layout.DETAIL_TYPE))
         .select("file_path", *extra, (F.col("pos") + 2).cast("int").alias("line_no"), "line")

@@ -356,9 +356,8 @@ def delete_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete the first loaded file, then an unknown name."""
     name = _first_loaded_name(spark, tables_dir, with_copy=False)
     wh = warehouse_from_tables(spark, tables_dir, ("transacoes", "controle_arquivos"))
-    at = _dt.datetime.combine(RUN_DATE, _dt.time(12, 0))
-    first = load_plans.delete_file(wh, name, at)
-    second = load_plans.delete_file(wh, UNKNOWN_FILE, at)
+    first = load_plans.delete_file(wh, name)
+    second = load_plans.delete_file(wh, UNKNOWN_FILE)
     return first.unionByName(second)
 
 

@@ -60,7 +60,7 @@ class LoadRun:
 
     def report(self) -> DataFrame:
         """file_name, file_path, status, detail_rows, errors per loaded name."""
-        return self.warehouse.raw("run_report").where(F.col("load_id") == self.load_id).drop("load_id")
+        return self.warehouse.spark.read.parquet(f"{self.staging}/report")
 
 
 def load_files(
@@ -83,19 +83,18 @@ def load_files(
     copies = star.chosen_copies(files)
     gate, checked = star.checked_copies(copies, loja, **gate_options)
 
-    # Stage the checked lines and the per-copy gate rows once; everything
+    # Stage the checked lines once, then the per-copy decisions; everything
     # below reads these stored rows.
     checked.write.mode("overwrite").parquet(f"{staging}/checked")
-    gate.write.mode("overwrite").parquet(f"{staging}/gate")
     checked = spark.read.parquet(f"{staging}/checked")
-    gate = spark.read.parquet(f"{staging}/gate")
     conflicts = quality.conflicts_of_checked(checked, loja)
     verdicts = quality.verdicts_of(gate, checked, conflicts)
-    verdicts.write.mode("overwrite").parquet(f"{staging}/verdicts")
-    verdicts = spark.read.parquet(f"{staging}/verdicts")
+    gate.join(verdicts, "file_path").write.mode("overwrite").parquet(f"{staging}/decided")
+    decided = spark.read.parquet(f"{staging}/decided")
+    verdicts = decided.select("file_path", "accepted", "messages")
+    any_accepted = not decided.where("accepted").isEmpty()
 
     run_ts = F.lit(run_at).cast("timestamp_ntz")
-    decided = gate.join(verdicts, "file_path")
     status = F.when(F.col("accepted"), F.lit(layout.STATUS_OK)).otherwise(F.lit(layout.STATUS_FAILED))
     generated = F.coalesce(F.col("header_date"), F.lit(run_date))
     ledger_rows = decided.select(
@@ -125,8 +124,9 @@ def load_files(
         .withColumn("load_id", F.lit(load_id))
         .withColumn("sale_month", sale_month(F.col("data_transacao")))
     )
-    wh.append("transacoes", facts)
-    _append_new_dimensions(wh, accepted, loja, load_id, run_ts)
+    if any_accepted:
+        wh.append("transacoes", facts)
+        _append_new_dimensions(wh, accepted, loja, load_id, run_ts)
 
     violations = checked.select(
         "file_name",
@@ -147,9 +147,8 @@ def load_files(
         status.alias("status"),
         F.col("detail_count").cast("bigint").alias("detail_rows"),
         F.when(~F.col("accepted"), F.col("messages")).alias("errors"),
-        F.lit(load_id).alias("load_id"),
     )
-    wh.append("run_report", report)
+    report.coalesce(1).write.mode("overwrite").parquet(f"{staging}/report")
     wh.append("controle_arquivos", ledger_rows)
     wh.commit(load_id, run_at)
     return LoadRun(wh, load_id, staging)
@@ -256,22 +255,29 @@ def visible_facts_of(wh: Warehouse, file_name: str) -> DataFrame:
     return wh.facts().join(ids, "file_id", "left_semi")
 
 
-def delete_file(wh: Warehouse, file_name: str, at: _dt.datetime) -> DataFrame:
+def delete_file(wh: Warehouse, file_name: str, at: _dt.datetime | None = None) -> DataFrame:
     """Delete one file's facts and ledger rows; dimensions stay.
 
-    Only the partitions holding the file's rows are rewritten: their other
-    rows are staged and written back with a dynamic partition overwrite, and
-    partitions left with no rows are overwritten empty. Returns one row:
-    file_name, deleted (the name had ledger rows), facts_removed."""
+    Only the fact partitions holding the file's rows are rewritten: their
+    other rows are staged and written back with a dynamic partition
+    overwrite, and partitions left with no rows are overwritten empty. The
+    ledger rows are hidden by an appended, committed tombstone. Returns one
+    row: file_name, deleted (the name had ledger rows), facts_removed."""
     spark = wh.spark
     wh.create()
-    del_id = new_load_id(at)
+    del_id = new_load_id(at or now())
     staging = f"{wh.root}/staging/delete={del_id}"
     name = F.lit(file_name)
     ids = wh.raw("controle_arquivos").where(F.col("nome_arquivo") == name).select(F.col("id").alias("file_id"))
     ids.write.mode("overwrite").parquet(f"{staging}/ids")
     ids = spark.read.parquet(f"{staging}/ids")
-    known = wh.ledger().where(F.col("nome_arquivo") == name).limit(1).count() > 0
+    visible = wh.ledger().where(F.col("nome_arquivo") == name).agg(
+        F.count(F.lit(1)).alias("n"), F.max("data_processamento").alias("last")
+    ).first()
+    known = visible["n"] > 0
+    # The tombstone hides rows processed up to its time, so it must not be
+    # older than the latest row it deletes.
+    at = max(at or now(), visible["last"] or _dt.datetime.min)
 
     facts = wh.raw("transacoes")
     doomed = facts.join(ids, "file_id", "left_semi")
@@ -290,17 +296,9 @@ def delete_file(wh: Warehouse, file_name: str, at: _dt.datetime) -> DataFrame:
         emptied = [r.asDict() for r in touched.select("load_id", "sale_month").join(remaining, ["load_id", "sale_month"], "left_anti").collect()]
         wh.overwrite_partitions("transacoes", kept, emptied)
 
-    ledger = wh.raw("controle_arquivos")
-    touched_loads = ledger.where(F.col("nome_arquivo") == name).select("load_id").distinct()
-    touched_loads.write.mode("overwrite").parquet(f"{staging}/ledger_loads")
-    touched_loads = spark.read.parquet(f"{staging}/ledger_loads")
-    if not touched_loads.isEmpty():
-        keep = ledger.join(touched_loads, "load_id", "left_semi").where(F.col("nome_arquivo") != name)
-        keep.write.mode("overwrite").parquet(f"{staging}/ledger")
-        kept = spark.read.parquet(f"{staging}/ledger")
-        remaining = kept.select("load_id").distinct()
-        emptied = [r.asDict() for r in touched_loads.join(remaining, "load_id", "left_anti").collect()]
-        wh.overwrite_partitions("controle_arquivos", kept, emptied)
+    if known:
+        wh.delete_ledger_rows(file_name, del_id, at)
+        wh.commit(del_id, at, "delete")
 
     return spark.createDataFrame(
         [(file_name, known, int(removed or 0))], "file_name string, deleted boolean, facts_removed bigint"

@@ -55,6 +55,10 @@ def mdr_by_store_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fees.mdr_by_store_product(_t(spark, tables_dir, "transacoes"), _t(spark, tables_dir, "produto"))
 
 
+def mdr_by_capture_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fees.mdr_by_capture_method(_t(spark, tables_dir, "transacoes"), _t(spark, tables_dir, "produto"))
+
+
 def mdr_by_brand_installment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fees.mdr_by_brand_installment(_t(spark, tables_dir, "transacoes"), _t(spark, tables_dir, "pagamento"))
 

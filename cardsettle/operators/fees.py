@@ -122,6 +122,26 @@ def mdr_by_store_product(transacoes: DataFrame, produto: DataFrame) -> DataFrame
     return agg.withColumn("mdr_percentual", rate_pct(F.col("mdr_nominal"), F.col("valor_total")))
 
 
+def mdr_by_capture_method(transacoes: DataFrame, produto: DataFrame) -> DataFrame:
+    """Fee and effective rate per capture method (POS, internet, manual...).
+    A sale is counted once per capture method it was recorded with."""
+    key = ["meio_captura", "nsu_host_transacao", "valor_bruto_venda", "valor_liquido_venda", "codigo_produto"]
+    sales = (
+        transacoes.select(*key)
+        .join(_products(produto).select("codigo_produto"), "codigo_produto")
+        .select(*key)
+        .distinct()
+    )
+    agg = sales.groupBy("meio_captura").agg(
+        F.count(F.lit(1)).alias("total_transacoes"),
+        F.sum("valor_bruto_venda").cast("decimal(25,2)").alias("valor_total"),
+        F.sum(F.col("valor_bruto_venda") - F.col("valor_liquido_venda")).cast("decimal(25,2)").alias("mdr_nominal"),
+    )
+    return agg.withColumn("mdr_percentual", rate_pct(F.col("mdr_nominal"), F.col("valor_total"))).orderBy(
+        F.desc("mdr_nominal"), "meio_captura"
+    )
+
+
 def mdr_by_brand_installment(
     transacoes: DataFrame, pagamento: DataFrame, min_installments: int = layout.MIN_INSTALLMENTS
 ) -> DataFrame:

@@ -168,3 +168,16 @@ SELECT nsu_host_transacao, count(DISTINCT file_id) AS files, count(*) AS fact_ro
        min(data_lancamento) AS first_entry, max(data_lancamento) AS last_entry
 FROM transacoes GROUP BY nsu_host_transacao HAVING count(DISTINCT file_id) >= 2
 """
+
+MDR_BY_CAPTURE_METHOD_SQL = """
+WITH s AS (
+  SELECT DISTINCT t.meio_captura, t.nsu_host_transacao, t.valor_bruto_venda, t.valor_liquido_venda, t.codigo_produto
+  FROM transacoes t JOIN produto p ON t.codigo_produto = p.codigo_produto)
+SELECT meio_captura, count(*) AS total_transacoes, sum(valor_bruto_venda) AS valor_total,
+       sum(valor_bruto_venda - valor_liquido_venda) AS mdr_nominal,
+       CASE WHEN sum(valor_bruto_venda) <> 0
+            THEN CAST(sum(valor_bruto_venda - valor_liquido_venda) AS DOUBLE)
+                 / CAST(sum(valor_bruto_venda) AS DOUBLE) * 100 END AS mdr_percentual
+FROM s GROUP BY meio_captura
+ORDER BY mdr_nominal DESC, meio_captura
+"""

@@ -15,6 +15,7 @@ CASES = [
     ("mdr_by_product_month", fees_sql.MDR_BY_PRODUCT_JUNE_2025_SQL, True),
     ("mdr_by_store_product", fees_sql.MDR_BY_STORE_PRODUCT_SQL, False),
     ("mdr_by_brand_installment", fees_sql.MDR_BY_BRAND_INSTALLMENT_SQL, False),
+    ("mdr_by_capture_method", fees_sql.MDR_BY_CAPTURE_METHOD_SQL, True),
     ("mdr_share", fees_sql.MDR_SHARE_SQL, True),
     ("mdr_top_rates", fees_sql.MDR_TOP_RATES_SQL, True),
     ("mdr_monthly_base", fees_sql.MDR_MONTHLY_BASE_SQL, False),

@@ -119,3 +119,49 @@ def test_preview_is_first_details_in_path_order(spark, sf0001):
     want = sorted(want, key=lambda t: (t[0].encode("utf-8"), t[1]))[:20]
     got = [(r.file_path, r.line_no, r.line) for r in statements.statement_preview(files).collect()]
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "sf0.1"])
+def test_store_conflicts_match_brute_force(spark, which):
+    d = data_dir(which)
+    raw = _rows(d)
+    loja_rows = pq.read_table(f"{d}/loja.parquet").to_pylist()
+    loja = {r["identificacao_loja"]: (r["codigo_ec_venda"], r["codigo_ec_pagamento"], r["cnpj_ec_pagamento"]) for r in loja_rows}
+    want = {}
+    for p, r in raw.items():
+        if "EXTRATO" not in r["file_name"] or brute.gate(r["content"]) is not None:
+            continue
+        sets = {}
+        for _, line in brute.details_of(r["content"]):
+            f = brute.fields_of(line)
+            sets.setdefault(f["identificacao_loja"], set()).add((f["codigo_ec_venda"], f["codigo_ec_pagamento"], f["cnpj_ec_pagamento"]))
+        for store, found in sets.items():
+            if store not in loja and len(found) >= 2:
+                want[(p, store)] = ("new_conflict", len(found))
+            elif store in loja and any(x != loja[store] for x in found):
+                want[(p, store)] = ("changed_known", len(found))
+    files = read_table(spark, d, "statement_files")
+    loja_df = read_table(spark, d, "loja")
+    got = {(r.file_path, r.identificacao_loja): (r.kind, r.attribute_sets) for r in quality.store_attribute_conflicts(files, loja_df).collect()}
+    assert got == want
+
+
+def test_live_folders_list_like_the_table(spark, scratch):
+    import os
+
+    from cardsettle.sources.folders import read_landing
+    from statement_builder import detail_line, statement
+
+    remote = os.path.join(scratch, "remoto", "Saida")
+    archive = os.path.join(scratch, "arquivo", "extratos", "2025", "09")
+    os.makedirs(remote)
+    os.makedirs(archive)
+    with open(os.path.join(remote, "EXTRATO_TEST_72416_20250912_00001"), "wb") as f:
+        f.write(statement([detail_line()]).replace(b"\n", b"\r\n"))
+    with open(os.path.join(archive, "EXTRATO_TEST_72416_20250912_00001"), "wb") as f:
+        f.write(statement([detail_line()]))
+    listing = read_landing(spark, remote, os.path.join(scratch, "arquivo", "extratos"))
+    got = sorted((r.folder, r.file_name) for r in listing.collect())
+    assert got == [("archive", "EXTRATO_TEST_72416_20250912_00001"), ("remote", "EXTRATO_TEST_72416_20250912_00001")]
+    gate = {r.passes for r in quality.header_gate(listing).collect()}
+    assert gate == {True}

@@ -52,11 +52,17 @@ def archive_path(file_name: Column, generated: Column) -> Column:
 
 @dataclass
 class LoadRun:
-    """Outcome of one run: its id and where its per-file report is stored."""
+    """Outcome of one run: its id, where its staged rows and per-file report
+    are stored, and whether it accepted any file."""
 
     warehouse: Warehouse
     load_id: str
     staging: str
+    accepted_any: bool = True
+    checked_path: str = ""
+
+    def __post_init__(self):
+        self.checked_path = self.checked_path or f"{self.staging}/checked"
 
     def report(self) -> DataFrame:
         """file_name, file_path, status, detail_rows, errors per loaded name."""
@@ -81,6 +87,7 @@ def load_files(
 
     loja = wh.dimension("loja")
     copies = star.chosen_copies(files)
+    _copy_key(copies).write.mode("overwrite").parquet(f"{staging}/copies")
     gate, checked = star.checked_copies(copies, loja, **gate_options)
 
     # Stage the checked lines once, then the per-copy decisions; everything
@@ -91,9 +98,25 @@ def load_files(
     verdicts = quality.verdicts_of(gate, checked, conflicts)
     gate.join(verdicts, "file_path").write.mode("overwrite").parquet(f"{staging}/decided")
     decided = spark.read.parquet(f"{staging}/decided")
-    verdicts = decided.select("file_path", "accepted", "messages")
     any_accepted = not decided.where("accepted").isEmpty()
 
+    return _record_run(wh, decided, checked, loja, load_id, staging, run_date, run_at, any_accepted)
+
+
+def _record_run(
+    wh: Warehouse,
+    decided: DataFrame,
+    checked: DataFrame,
+    loja: DataFrame,
+    load_id: str,
+    staging: str,
+    run_date: _dt.date,
+    run_at: _dt.datetime,
+    any_accepted: bool,
+) -> LoadRun:
+    """Write a run's facts, new dimension keys, violations, report and ledger
+    rows from its per-copy decisions, then commit it."""
+    verdicts = decided.select("file_path", "accepted", "messages")
     run_ts = F.lit(run_at).cast("timestamp_ntz")
     status = F.when(F.col("accepted"), F.lit(layout.STATUS_OK)).otherwise(F.lit(layout.STATUS_FAILED))
     generated = F.coalesce(F.col("header_date"), F.lit(run_date))
@@ -151,7 +174,27 @@ def load_files(
     report.coalesce(1).write.mode("overwrite").parquet(f"{staging}/report")
     wh.append("controle_arquivos", ledger_rows)
     wh.commit(load_id, run_at)
-    return LoadRun(wh, load_id, staging)
+    return LoadRun(wh, load_id, staging, any_accepted)
+
+
+def repeat_run(wh: Warehouse, previous: LoadRun, run_date: _dt.date, run_at: _dt.datetime | None = None) -> LoadRun:
+    """Record another run over exactly the copies ``previous`` judged, when
+    that run accepted nothing. Nothing a verdict depends on has changed: the
+    copies are the same and the store dimension only grows when a file is
+    accepted. So the stored decisions are reused instead of parsing the files
+    again; the run still gets its own ledger rows, report and commit."""
+    spark = wh.spark
+    run_at = run_at or now()
+    load_id = new_load_id(run_at)
+    staging = f"{wh.root}/staging/load_id={load_id}"
+    decided = spark.read.parquet(f"{previous.staging}/decided")
+    decided.write.mode("overwrite").parquet(f"{staging}/decided")
+    spark.read.parquet(f"{previous.staging}/copies").write.mode("overwrite").parquet(f"{staging}/copies")
+    decided = spark.read.parquet(f"{staging}/decided")
+    checked = spark.read.parquet(previous.checked_path)
+    run = _record_run(wh, decided, checked, wh.dimension("loja"), load_id, staging, run_date, run_at, False)
+    run.checked_path = previous.checked_path
+    return run
 
 
 def _append_new_dimensions(wh: Warehouse, accepted: DataFrame, loja: DataFrame, load_id: str, run_ts: Column) -> None:
@@ -198,12 +241,16 @@ def daily_run(
     files: DataFrame,
     run_date: _dt.date,
     run_at: _dt.datetime | None = None,
+    previous: LoadRun | None = None,
     **gate_options,
 ) -> DailyRun:
     """Plan from the folders and the ledger, then load the names to process.
 
     The plan is stored before anything is loaded, so it stays the plan this
-    run followed. Loaded names are skipped; failed ones are retried."""
+    run followed. Loaded names are skipped; failed ones are retried. With
+    ``previous`` (the latest load of this warehouse), a run that would judge
+    exactly the same copies as a previous run that accepted nothing reuses
+    its decisions (see :func:`repeat_run`)."""
     run_at = run_at or now()
     wh.create()
     plan_id = new_load_id(run_at)
@@ -214,10 +261,25 @@ def daily_run(
     if to_process.isEmpty():
         return run
     chosen = files.join(to_process, "file_name", "left_semi")
-    run.load = load_files(wh, chosen, run_date, run_at, **gate_options)
+    if previous is not None and not previous.accepted_any and _same_copies(chosen, previous):
+        run.load = repeat_run(wh, previous, run_date, run_at)
+    else:
+        run.load = load_files(wh, chosen, run_date, run_at, **gate_options)
     return run
 
 
+def _copy_key(df: DataFrame) -> DataFrame:
+    return df.select("file_path", "size_bytes", "modified_at")
+
+
+def _same_copies(chosen: DataFrame, previous: LoadRun) -> bool:
+    """Whether ``chosen`` picks exactly the copies ``previous`` judged. Only
+    the copies' path, size and time are compared; no content is read."""
+    picked = _copy_key(star.chosen_copies(chosen))
+    stored = previous.warehouse.spark.read.parquet(f"{previous.staging}/copies")
+    return picked.exceptAll(stored).isEmpty() and stored.exceptAll(picked).isEmpty()
+
+
 def run_summary(run: DailyRun) -> DataFrame:
     """Counts of one daily run: names planned per action, lines validated,
     files accepted and rejected."""
@@ -316,12 +378,14 @@ def backfill_by_day(wh: Warehouse, files: DataFrame, **gate_options) -> DataFram
     arrived = files.withColumn("_day", F.to_date("modified_at"))
     days = [r[0] for r in arrived.select("_day").distinct().orderBy("_day").collect()]
     results = []
+    previous = None
     for day in days:
         visible = arrived.where(F.col("_day") <= F.lit(day)).drop("_day")
-        run = daily_run(wh, visible, day, **gate_options)
+        run = daily_run(wh, visible, day, previous=previous, **gate_options)
         if run.load is None:
             results.append((day, 0, 0, 0))
             continue
+        previous = run.load
         c = run.load.report().agg(
             F.count(F.lit(1)).alias("processed"),
             F.count_if(F.col("status") == layout.STATUS_OK).alias("accepted"),

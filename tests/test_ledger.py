@@ -16,6 +16,7 @@ LEDGER = (
 
 
 def _ledger(spark, events):
+    # Ledger attempts made up for the test: (name, status, day of January 2025).
     rows = []
     for i, (name, status, day) in enumerate(events):
         t = dt.datetime(2025, 1, day, 2, 0)

@@ -9,7 +9,8 @@ import pytest
 from cardsettle.operators import quality
 from statement_builder import detail_line, files_df, statement
 
-# (rule, field, a failing raw value). The valid template passes every rule.
+# (rule, field, a failing raw value): deliberately corrupted values made up
+# for the test. The valid template passes every rule.
 FAILING = [
     ("V2", "identificacao_loja", "00000001000000A"),
     ("V3", "nsu_host_transacao", "00000000012X"),

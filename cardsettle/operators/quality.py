@@ -419,17 +419,20 @@ def verdicts_of(
             F.lit(" attribute sets"),
         ).alias("message"),
     )
-    gate_msgs = gate.where(F.col("reason").isNotNull()).select(
-        "file_path", F.concat(F.lit("header: "), F.col("reason")).alias("message")
+    # Every copy contributes its gate row (a null message when it passes), so
+    # the gate is read once and every copy gets exactly one verdict row.
+    gate_msgs = gate.select(
+        "file_path", F.when(F.col("reason").isNotNull(), F.concat(F.lit("header: "), F.col("reason"))).alias("message")
     )
-    messages = (
+    grouped = (
         failed.unionByName(conflict_msgs)
         .unionByName(gate_msgs)
         .groupBy("file_path")
-        .agg(F.array_join(F.array_sort(F.collect_set("message")), "\n").alias("messages"))
+        .agg(F.array_sort(F.collect_set("message")).alias("msgs"))
     )
-    return gate.select("file_path").join(messages, "file_path", "left").select(
-        "file_path", F.col("messages").isNull().alias("accepted"), "messages"
+    accepted = F.size("msgs") == 0
+    return grouped.select(
+        "file_path", accepted.alias("accepted"), F.when(~accepted, F.array_join("msgs", "\n")).alias("messages")
     )
 
 

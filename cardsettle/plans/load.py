@@ -86,12 +86,16 @@ def load_files(
     wh.create()
 
     loja = wh.dimension("loja")
-    copies = star.chosen_copies(files)
-    _copy_key(copies).write.mode("overwrite").parquet(f"{staging}/copies")
+    # Stage the chosen copies' keys, their gate rows (one small row per copy)
+    # and the checked lines once; verdicts and everything written below read
+    # these stored rows, so each file is decoded only for the gate and for
+    # its lines.
+    _copy_key(star.chosen_copies(files)).write.mode("overwrite").parquet(f"{staging}/copies")
+    chosen = spark.read.parquet(f"{staging}/copies").select("file_path")
+    copies = files.join(chosen, "file_path", "left_semi")
     gate, checked = star.checked_copies(copies, loja, **gate_options)
-
-    # Stage the checked lines once, then the per-copy decisions; everything
-    # below reads these stored rows.
+    gate.write.mode("overwrite").parquet(f"{staging}/gate")
+    gate = spark.read.parquet(f"{staging}/gate")
     checked.write.mode("overwrite").parquet(f"{staging}/checked")
     checked = spark.read.parquet(f"{staging}/checked")
     conflicts = quality.conflicts_of_checked(checked, loja)

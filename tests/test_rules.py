@@ -160,7 +160,7 @@ def test_gate_reasons_in_order(spark):
         "EXTRATO_C": ok.rstrip(b"\n") + b"\n\n",
         "EXTRATO_D": statement([]),
         "EXTRATO_E": statement([detail_line()], version="002.0b"),
-        "EXTRATO_F": statement([detail_line()], recipient="000051309"),
+        "EXTRATO_F": statement([detail_line()], recipient="000099999"),
         "EXTRATO_G": statement([detail_line()], date="20250231"),
         "EXTRATO_H": ok,
         "extrato_lower": ok,

@@ -27,26 +27,15 @@ def build_session(master: str | None = None, app_name: str = "cardsettle", **con
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``; where
+    that is unset, a folder in the warehouse, which is shared as well."""
     sc = spark.sparkContext
     found = sc._jsc.sc().getCheckpointDir()
-    if found.isDefined():
-        return found.get()
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their work")
-    sc.setCheckpointDir(configured)
-    return sc._jsc.sc().getCheckpointDir().get()
-
-
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and continue from
-    the stored rows: later branches read them instead of recomputing the
-    plan, and a lost executor recomputes from storage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    if not found.isDefined():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_work")
+        found = sc._jsc.sc().getCheckpointDir()
+    return found.get()
 
 
 def new_work_dir(spark: SparkSession, prefix: str) -> str:

@@ -9,8 +9,6 @@ than the radius that the windows stand for (Gan et al., 2012; Huang et al., 2015
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +18,7 @@ LINES = 48
 #: A vector within the radius lies in a window with a probability of 68 %; it is
 #: compared if it lies in this share of them, which 99 % of such vectors do.
 _SHARE = 0.52
-_FIRST_RADIUS, _WIDEN = 0.35, 1.25
+_FIRST_RADIUS, _WIDEN = 0.5, 1.5
 #: Vectors and queries are compared in blocks of about this many.
 BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 4_096
 
@@ -37,30 +35,45 @@ class SortedLines:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
         self.lengths = np.sqrt((vectors * vectors).sum(1))
+        self.units = (vectors / self.lengths[:, None]).astype(np.float32)
         self.lines = np.random.default_rng(2012).normal(size=(vectors.shape[1], LINES))
         places = (vectors / self.lengths[:, None]) @ self.lines
         self.order = np.ascontiguousarray(places.argsort(0).T)
         self.places = np.take_along_axis(np.ascontiguousarray(places.T), self.order, 1)
 
+    def cosines(self, rows: np.ndarray, query: np.ndarray, length: float) -> np.ndarray:
+        """In double precision, and the same for equal vectors wherever they stand."""
+        return (self.vectors[rows] * query).sum(1) / (self.lengths[rows] * length)
+
     def nearest(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids, cosines) of the k nearest but ``own``, nearest first, equal ones by id."""
         length = np.sqrt((query * query).sum())
+        unit = (query / length).astype(np.float32)
         centre = (query / length) @ self.lines
-        radius, compared = _FIRST_RADIUS, np.zeros(len(self.ids), bool)
-        compared[self.ids == own] = True
-        ids, cosines = np.zeros(0, self.ids.dtype), np.zeros(0)
+        starts = np.array([np.searchsorted(line, c) for line, c in zip(self.places, centre, strict=True)])
+        ends, collisions = starts.copy(), np.zeros(len(self.ids), np.uint8)
+        waiting = self.ids != own
+        best, cosines, radius = np.zeros(0, np.int64), np.zeros(0), _FIRST_RADIUS
         while True:
-            inside = [order[np.searchsorted(line, c - radius) : np.searchsorted(line, c + radius, "right")] for order, line, c in zip(self.order, self.places, centre, strict=True)]
-            collisions = np.bincount(np.concatenate(inside), minlength=len(self.ids))
-            new = np.flatnonzero((collisions >= _SHARE * LINES) & ~compared) if radius < 2 else np.flatnonzero(~compared)
-            compared[new] = True
-            ids = np.append(ids, self.ids[new])
-            cosines = np.append(cosines, (self.vectors[new] * query).sum(1) / (self.lengths[new] * length))
-            best = np.lexsort((ids, -cosines))[:k]
-            ids, cosines = ids[best], cosines[best]
-            if radius >= 2 or len(ids) == k and 2 - 2 * cosines[-1] <= radius**2:
-                return ids, cosines
-            radius *= _WIDEN
+            last = radius >= 2
+            for i, (line, order) in enumerate(zip(self.places, self.order, strict=True)):
+                start, end = np.searchsorted(line, (centre[i] - radius, centre[i] + radius))
+                collisions[order[start : starts[i]]] += 1
+                collisions[order[ends[i] : end]] += 1
+                starts[i], ends[i] = min(start, starts[i]), max(end, ends[i])
+            new = np.flatnonzero(waiting if last else waiting & (collisions >= _SHARE * LINES))
+            waiting[new] = False
+            # Single precision tells which of them can be among the k best.
+            rough = self.units[new] @ unit
+            if len(new) > k:
+                new = new[rough >= np.partition(rough, -k)[-k] - 1e-5]
+            best, cosines = np.append(best, new), np.append(cosines, self.cosines(new, query, length))
+            first = np.lexsort((self.ids[best], -cosines))[:k]
+            best, cosines = best[first], cosines[first]
+            distance = np.sqrt(max(0.0, 2 - 2 * cosines[-1])) if len(best) == k else np.inf
+            if last or distance <= radius:
+                return self.ids[best], cosines
+            radius = min(distance, radius * _WIDEN) if distance < np.inf else radius * _WIDEN
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:

@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsettle.llm.staging import staged
+from cardsettle.llm.staging import discard, staged
 from cardsettle.llm.words import SPACED_WORDS, Words, find_words, mix, span_hashes, text_blocks
 
 WINDOW_WORDS = 13
@@ -150,6 +150,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = staged(shared.select("symbol"), "shared-symbols")
     places = symbols.join(shared, "symbol").groupBy("doc_id").agg(F.collect_list("at").alias("symbols_at"))
     places = staged(places.join(copies, "doc_id", "left_anti"), "places")
+    discard(symbols, shared, digests, first_texts)
 
     windows = known.join(places, "doc_id").select("doc_id", "text", "symbols_at")
     windows = staged(windows.mapInArrow(_windows_at, f"one long, two long, doc_id {id_type}, start int"), "windows")
@@ -159,4 +160,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeats = repeats.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
     marks = staged(repeats.join(copies.withColumn("is_copy", F.lit(True)), "doc_id", "full_outer"), "repeats")
+    discard(windows, first_windows, places, copies)
     return docs.join(marks, "doc_id", "left").select("doc_id", "text", "starts", "is_copy").mapInArrow(_cut, f"doc_id {id_type}, text string, n_words long, n_removed long")

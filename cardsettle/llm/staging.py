@@ -9,12 +9,16 @@ columns they need.
 from __future__ import annotations
 
 import gc
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
 from cardsettle.session import new_work_dir
 
 
+_folders: WeakKeyDictionary[DataFrame, object] = WeakKeyDictionary()
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder of its own and read back.
 
@@ -29,4 +33,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     gc.collect()
     spark._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(folder)
+    stored = spark.read.schema(df.schema).parquet(folder)
+    _folders[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``staged`` returned, once nothing reads them any more."""
+    for table in tables:
+        path = _folders.pop(table)
+        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)

@@ -92,7 +92,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     id_type = vectors.schema["vec_id"].dataType.simpleString()
 
     def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
-        return df.select("vec_id", "embedding", F.size("embedding").alias("size"), F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias(own), F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias(other))
+        return df.select("vec_id", "embedding", F.size("embedding").alias("size"), F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int").alias(own), F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias(other))
 
     def search(key: tuple, block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []

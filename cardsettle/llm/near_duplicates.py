@@ -128,6 +128,48 @@ def _link(pairs: DataFrame, docs: DataFrame, sampler) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").select("a", "b", "text", "other_text").mapInArrow(compare, f"a {id_type}, b {id_type}, similarity double")
 
 
+def _rooted(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """``members`` (doc_id, band) with the root that ``linked`` gives them so far."""
+    roots = connected_components(linked)
+    return staged(members.join(roots, F.col("doc_id") == F.col("node"), "left").select("doc_id", "band", F.coalesce("root", "doc_id").alias("root")), "rooted")
+
+
+def _undecided_pairs(rooted: DataFrame, docs: DataFrame, sampler, min_similarity: float) -> DataFrame:
+    """Pairs (a, b) that share a rare shingle, among documents whose band still
+    holds several roots.
+
+    With shingles in one order, from rare to frequent, two documents that are
+    similar enough share one of those that come first in both: the rest weighs
+    too little. Documents that only have a frequent passage in common don't.
+    """
+
+    def rare_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for row, _, distinct, counts in _shingles(batch.column("text")):
+                order = np.lexsort((distinct, -sampler.value.idf[distinct % np.uint64(COUNTERS)]))
+                weights = sampler.value.weights(distinct, counts)[order].astype(np.float64)
+                rest = weights[::-1].cumsum()[::-1]
+                first = order[rest >= min_similarity * rest[0] * (1 - 1e-6)]
+                rows.append(np.full(len(first), row))
+                found.append(distinct[first])
+            rows = pa.array(np.concatenate(rows))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(rows), batch.column("root").take(rows), pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "root", "shingle"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    mixed = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+    open_docs = rooted.join(staged(mixed, "mixed-bands"), "band").select("doc_id", "root").distinct()
+    rare = docs.join(open_docs, "doc_id").select("doc_id", "root", "text").mapInArrow(rare_shingles, f"doc_id {id_type}, root {id_type}, shingle long")
+    rare = staged(rare, "rare-shingles")
+    # Within the largest root of a shingle nothing is open, so only the others look for partners.
+    shared = rare.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.max(F.struct("n", "root")).alias("main"), F.count("*").alias("roots"))
+    shared = staged(shared.where("roots > 1").select("shingle", F.col("main.root").alias("main")), "shared-shingles")
+    apart = rare.join(shared, "shingle").where("root != main").select("shingle", F.col("doc_id").alias("a"), F.col("root").alias("root_a"))
+    others = rare.select("shingle", F.col("doc_id").alias("b"), F.col("root").alias("root_b"))
+    pairs = apart.join(others, "shingle").where("root_a != root_b")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """(doc_id, group_id): for every distinct id, the smallest id of its group.
 
@@ -161,23 +203,18 @@ def near_duplicate_groups(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
     members = staged(single.select("doc_id", F.explode("bands").alias("band")).distinct(), "bands")
     leaders = members.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     leaders = staged(leaders.drop("n"), "leaders")
-    led = staged(members.join(leaders, "band").where("doc_id != leader"), "led")
-    pairs = led.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-    compared = staged(_link(pairs, known, sampler), "compared")
-    linked = compared.where(F.col("similarity") >= min_similarity).select("a", "b")
-    roots = staged(connected_components(linked), "roots")
-
-    # Members that differ from their band's leader may still be like one another.
-    # The distance 1 - similarity is a metric, so only pairs about equally far
-    # from the leader can be, and pairs that are connected already need no look.
-    placed = led.join(compared.select(F.col("a").alias("leader"), F.col("b").alias("doc_id"), "similarity"), ["leader", "doc_id"])
-    placed = placed.join(roots, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", "similarity", F.coalesce("root", "doc_id").alias("root"))
-    placed = staged(placed, "placed")
-    apart = placed.where(F.col("similarity") < min_similarity).select("band", F.col("doc_id").alias("a"), F.col("similarity").alias("near_a"), F.col("root").alias("root_a"))
-    others = placed.select("band", F.col("doc_id").alias("b"), F.col("similarity").alias("near_b"), F.col("root").alias("root_b"))
-    left = apart.join(others, "band").where((F.col("root_a") != F.col("root_b")) & (F.abs(F.col("near_a") - F.col("near_b")) <= 1 - min_similarity + 1e-9))
-    left = staged(left.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "left-pairs")
-    if not left.isEmpty():
-        linked = linked.union(_link(left, known, sampler).where(F.col("similarity") >= min_similarity).select("a", "b"))
+    pairs = members.join(leaders, "band").where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
+    linked = staged(_link(pairs.distinct(), known, sampler).where(F.col("similarity") >= min_similarity).select("a", "b"), "linked")
+
+    # Members unlike their band's leader may still be like one another. Copies of
+    # one original are mostly like the original, which has the most links.
+    rooted = _rooted(members, linked)
+    links = linked.select("a").union(linked.select("b")).groupBy("a").agg(F.count("*").alias("n"))
+    hubs = rooted.join(links, F.col("doc_id") == F.col("a")).groupBy("band").agg(F.max(F.struct("n", "doc_id", "root")).alias("hub"))
+    pairs = rooted.join(staged(hubs, "hubs"), "band").where("root != hub.root").select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b"))
+    linked = staged(linked.union(_link(pairs.distinct(), known, sampler).where(F.col("similarity") >= min_similarity).select("a", "b")), "linked")
+
+    pairs = staged(_undecided_pairs(_rooted(members, linked), known, sampler, min_similarity), "undecided")
+    linked = linked.union(_link(pairs, known, sampler).where(F.col("similarity") >= min_similarity).select("a", "b"))
     roots = connected_components(linked.union(copies))
     return docs.select("doc_id").distinct().join(roots, F.col("doc_id") == F.col("node"), "left").select("doc_id", F.coalesce("root", "doc_id").alias("group_id"))

@@ -82,11 +82,11 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     starts = starts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "window", "items")).alias("places"))
     checked = docs.join(starts, "doc_id").select("doc_id", folded_words(F.col("text")).alias("words"), "places")
     fits = F.filter("places", lambda p: (p.start + F.size(p.window) <= F.size("words")) & (F.slice("words", p.start + 1, F.size(p.window)) == p.window))
-    hits = checked.select("doc_id", fits.alias("places")).where(F.size("places") > 0).select(
-        "doc_id",
-        F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p.start, p.start + F.size(p.window) - 1)))).alias("hit"),
-        F.array_distinct(F.flatten("places.items")).alias("items"),
+    # explode() keeps the optimizer from copying the search for words into later expressions.
+    hits = checked.select("doc_id", F.explode(fits).alias("p")).select("doc_id", F.sequence("p.start", F.col("p.start") + F.size("p.window") - 1).alias("hit"), "p.items")
+    hits = hits.groupBy("doc_id").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("hit")))).cast("long").alias("n_hit"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )
-    hits = hits.groupBy("doc_id").agg(F.max(F.size("hit")).cast("long").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     counts = found.where(F.col("shingle") == _END).select("doc_id", F.col("at").cast("long").alias("n_words"))
     return counts.join(hits, "doc_id", "left").select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))

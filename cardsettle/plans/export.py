@@ -23,9 +23,9 @@ def export_table(
     max_connections: int = 16,
 ) -> None:
     """Append ``df`` to ``table``; columns are matched by name."""
-    out = df.coalesce(max_connections) if df.rdd.getNumPartitions() > max_connections else df
     (
-        out.write.mode("append")
+        df.write.mode("append")
+        .option("numPartitions", str(max_connections))
         .option("batchsize", str(batch_size))
         .option("isolationLevel", "READ_COMMITTED")
         .jdbc(url, table, properties=properties)

@@ -50,6 +50,10 @@ def archive_path(file_name: Column, generated: Column) -> Column:
     return F.concat_ws("/", F.lit("arquivo/extratos"), F.date_format(generated, "yyyy"), F.date_format(generated, "MM"), file_name)
 
 
+#: Kinds of commits of a delete: its rows are hidden; its fact partitions are rewritten.
+HIDDEN, REWRITTEN = "hidden", "rewritten"
+
+
 @dataclass
 class LoadRun:
     """Outcome of one run: its id, where its staged rows and per-file report
@@ -58,11 +62,6 @@ class LoadRun:
     warehouse: Warehouse
     load_id: str
     staging: str
-    accepted_any: bool = True
-    checked_path: str = ""
-
-    def __post_init__(self):
-        self.checked_path = self.checked_path or f"{self.staging}/checked"
 
     def report(self) -> DataFrame:
         """file_name, file_path, status, detail_rows, errors per loaded name."""
@@ -90,8 +89,8 @@ def load_files(
     # and the checked lines once; verdicts and everything written below read
     # these stored rows, so each file is decoded only for the gate and for
     # its lines.
-    _copy_key(star.chosen_copies(files)).write.mode("overwrite").parquet(f"{staging}/copies")
-    chosen = spark.read.parquet(f"{staging}/copies").select("file_path")
+    star.chosen_copies(files).select("file_path").write.mode("overwrite").parquet(f"{staging}/copies")
+    chosen = spark.read.parquet(f"{staging}/copies")
     copies = files.join(chosen, "file_path", "left_semi")
     gate, checked = star.checked_copies(copies, loja, **gate_options)
     gate.write.mode("overwrite").parquet(f"{staging}/gate")
@@ -175,30 +174,10 @@ def _record_run(
         F.col("detail_count").cast("bigint").alias("detail_rows"),
         F.when(~F.col("accepted"), F.col("messages")).alias("errors"),
     )
-    report.coalesce(1).write.mode("overwrite").parquet(f"{staging}/report")
+    report.hint("rebalance").write.mode("overwrite").parquet(f"{staging}/report")
     wh.append("controle_arquivos", ledger_rows)
     wh.commit(load_id, run_at)
-    return LoadRun(wh, load_id, staging, any_accepted)
-
-
-def repeat_run(wh: Warehouse, previous: LoadRun, run_date: _dt.date, run_at: _dt.datetime | None = None) -> LoadRun:
-    """Record another run over exactly the copies ``previous`` judged, when
-    that run accepted nothing. Nothing a verdict depends on has changed: the
-    copies are the same and the store dimension only grows when a file is
-    accepted. So the stored decisions are reused instead of parsing the files
-    again; the run still gets its own ledger rows, report and commit."""
-    spark = wh.spark
-    run_at = run_at or now()
-    load_id = new_load_id(run_at)
-    staging = f"{wh.root}/staging/load_id={load_id}"
-    decided = spark.read.parquet(f"{previous.staging}/decided")
-    decided.write.mode("overwrite").parquet(f"{staging}/decided")
-    spark.read.parquet(f"{previous.staging}/copies").write.mode("overwrite").parquet(f"{staging}/copies")
-    decided = spark.read.parquet(f"{staging}/decided")
-    checked = spark.read.parquet(previous.checked_path)
-    run = _record_run(wh, decided, checked, wh.dimension("loja"), load_id, staging, run_date, run_at, False)
-    run.checked_path = previous.checked_path
-    return run
+    return LoadRun(wh, load_id, staging)
 
 
 def _append_new_dimensions(wh: Warehouse, accepted: DataFrame, loja: DataFrame, load_id: str, run_ts: Column) -> None:
@@ -245,18 +224,15 @@ def daily_run(
     files: DataFrame,
     run_date: _dt.date,
     run_at: _dt.datetime | None = None,
-    previous: LoadRun | None = None,
     **gate_options,
 ) -> DailyRun:
     """Plan from the folders and the ledger, then load the names to process.
 
     The plan is stored before anything is loaded, so it stays the plan this
-    run followed. Loaded names are skipped; failed ones are retried. With
-    ``previous`` (the latest load of this warehouse), a run that would judge
-    exactly the same copies as a previous run that accepted nothing reuses
-    its decisions (see :func:`repeat_run`)."""
+    run followed. Loaded names are skipped; failed ones are retried."""
     run_at = run_at or now()
     wh.create()
+    finish_deletes(wh)
     plan_id = new_load_id(run_at)
     plan_path = f"{wh.root}/plans/run={plan_id}"
     ledger_ops.file_plan(files, wh.ledger()).write.mode("overwrite").parquet(plan_path)
@@ -265,25 +241,10 @@ def daily_run(
     if to_process.isEmpty():
         return run
     chosen = files.join(to_process, "file_name", "left_semi")
-    if previous is not None and not previous.accepted_any and _same_copies(chosen, previous):
-        run.load = repeat_run(wh, previous, run_date, run_at)
-    else:
-        run.load = load_files(wh, chosen, run_date, run_at, **gate_options)
+    run.load = load_files(wh, chosen, run_date, run_at, **gate_options)
     return run
 
 
-def _copy_key(df: DataFrame) -> DataFrame:
-    return df.select("file_path", "size_bytes", "modified_at")
-
-
-def _same_copies(chosen: DataFrame, previous: LoadRun) -> bool:
-    """Whether ``chosen`` picks exactly the copies ``previous`` judged. Only
-    the copies' path, size and time are compared; no content is read."""
-    picked = _copy_key(star.chosen_copies(chosen))
-    stored = previous.warehouse.spark.read.parquet(f"{previous.staging}/copies")
-    return picked.exceptAll(stored).isEmpty() and stored.exceptAll(picked).isEmpty()
-
-
 def run_summary(run: DailyRun) -> DataFrame:
     """Counts of one daily run: names planned per action, lines validated,
     files accepted and rejected."""
@@ -324,18 +285,19 @@ def visible_facts_of(wh: Warehouse, file_name: str) -> DataFrame:
 def delete_file(wh: Warehouse, file_name: str, at: _dt.datetime | None = None) -> DataFrame:
     """Delete one file's facts and ledger rows; dimensions stay.
 
-    Only the fact partitions holding the file's rows are rewritten: their
-    other rows are staged and written back with a dynamic partition
-    overwrite, and partitions left with no rows are overwritten empty. The
-    ledger rows are hidden by an appended, committed tombstone. Returns one
-    row: file_name, deleted (the name had ledger rows), facts_removed."""
+    A committed tombstone hides all of them at once. Only then are the fact
+    partitions of the file's loads rewritten without its rows. Their other rows
+    are stored before the commit, so a rewrite that was stopped can be done
+    again (see :func:`finish_deletes`). Returns one row: file_name, deleted (the
+    name had ledger rows), facts_removed."""
     spark = wh.spark
     wh.create()
+    finish_deletes(wh)
     del_id = new_load_id(at or now())
-    staging = f"{wh.root}/staging/delete={del_id}"
+    staging = _delete_staging(wh, del_id)
     name = F.lit(file_name)
-    ids = wh.raw("controle_arquivos").where(F.col("nome_arquivo") == name).select(F.col("id").alias("file_id"))
-    ids.write.mode("overwrite").parquet(f"{staging}/ids")
+    attempts = wh.raw("controle_arquivos").where(F.col("nome_arquivo") == name)
+    attempts.select(F.col("id").alias("file_id"), "load_id").write.mode("overwrite").parquet(f"{staging}/ids")
     ids = spark.read.parquet(f"{staging}/ids")
     visible = wh.ledger().where(F.col("nome_arquivo") == name).agg(
         F.count(F.lit(1)).alias("n"), F.max("data_processamento").alias("last")
@@ -345,32 +307,45 @@ def delete_file(wh: Warehouse, file_name: str, at: _dt.datetime | None = None) -
     # older than the latest row it deletes.
     at = max(at or now(), visible["last"] or _dt.datetime.min)
 
-    facts = wh.raw("transacoes")
-    doomed = facts.join(ids, "file_id", "left_semi")
-    # The partitions touched by one file: a handful of (load, month) pairs.
-    touched = doomed.groupBy("load_id", "sale_month").agg(F.count(F.lit(1)).alias("n"))
+    # One file has a few attempts; their loads are the only partitions to read.
+    loads = [r[0] for r in ids.select("load_id").distinct().collect()]
+    facts = wh.raw("transacoes").where(F.col("load_id").isin(loads))
+    touched = facts.join(ids, ["load_id", "file_id"], "left_semi").groupBy("load_id", "sale_month").agg(F.count(F.lit(1)).alias("n"))
     touched.write.mode("overwrite").parquet(f"{staging}/touched")
     touched = spark.read.parquet(f"{staging}/touched")
     removed = touched.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).first()[0]
-    if removed:
-        keep = facts.join(touched.select("load_id", "sale_month"), ["load_id", "sale_month"], "left_semi").join(
-            ids, "file_id", "left_anti"
-        )
-        keep.write.mode("overwrite").parquet(f"{staging}/facts")
-        kept = spark.read.parquet(f"{staging}/facts")
-        remaining = kept.select("load_id", "sale_month").distinct()
-        emptied = [r.asDict() for r in touched.select("load_id", "sale_month").join(remaining, ["load_id", "sale_month"], "left_anti").collect()]
-        wh.overwrite_partitions("transacoes", kept, emptied)
+    keep = facts.join(touched.select("load_id", "sale_month"), ["load_id", "sale_month"], "left_semi")
+    keep.join(ids, ["load_id", "file_id"], "left_anti").write.mode("overwrite").parquet(f"{staging}/facts")
 
     if known:
         wh.delete_ledger_rows(file_name, del_id, at)
-        wh.commit(del_id, at, "delete")
+        wh.commit(del_id, at, HIDDEN)
+        finish_deletes(wh)
 
     return spark.createDataFrame(
         [(file_name, known, int(removed or 0))], "file_name string, deleted boolean, facts_removed bigint"
     )
 
 
+def _delete_staging(wh: Warehouse, del_id: str) -> str:
+    return f"{wh.root}/staging/delete={del_id}"
+
+
+def finish_deletes(wh: Warehouse) -> None:
+    """Rewrite the fact partitions of committed deletes that have not been
+    rewritten yet. Doing it again gives the same partitions, and every daily run
+    and delete begins with it."""
+    commits = wh.commits().where(F.col("kind").isin(HIDDEN, REWRITTEN))
+    open_deletes = commits.groupBy("load_id").agg(F.min("committed_at").alias("at"), F.max(F.col("kind") == REWRITTEN).alias("done"))
+    for row in open_deletes.where("not done").orderBy("at").collect():
+        staging = _delete_staging(wh, row["load_id"])
+        kept = wh.spark.read.parquet(f"{staging}/facts")
+        touched = wh.spark.read.parquet(f"{staging}/touched").select("load_id", "sale_month")
+        emptied = touched.join(kept.select("load_id", "sale_month").distinct(), ["load_id", "sale_month"], "left_anti")
+        wh.overwrite_partitions("transacoes", kept, [r.asDict() for r in emptied.collect()])
+        wh.commit(row["load_id"], row["at"], REWRITTEN)
+
+
 def backfill_by_day(wh: Warehouse, files: DataFrame, **gate_options) -> DataFrame:
     """Replay the landing history one day at a time, as the daily run would.
 
@@ -382,14 +357,12 @@ def backfill_by_day(wh: Warehouse, files: DataFrame, **gate_options) -> DataFram
     arrived = files.withColumn("_day", F.to_date("modified_at"))
     days = [r[0] for r in arrived.select("_day").distinct().orderBy("_day").collect()]
     results = []
-    previous = None
     for day in days:
         visible = arrived.where(F.col("_day") <= F.lit(day)).drop("_day")
-        run = daily_run(wh, visible, day, previous=previous, **gate_options)
+        run = daily_run(wh, visible, day, **gate_options)
         if run.load is None:
             results.append((day, 0, 0, 0))
             continue
-        previous = run.load
         c = run.load.report().agg(
             F.count(F.lit(1)).alias("processed"),
             F.count_if(F.col("status") == layout.STATUS_OK).alias("accepted"),

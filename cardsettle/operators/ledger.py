@@ -10,7 +10,7 @@ with very many attempts is not a hot group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsettle import layout
@@ -129,6 +129,36 @@ def file_plan(files: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def processing_spans(copies: DataFrame, ledger: DataFrame, n_days: int) -> DataFrame:
+    """Days on which daily runs would process each statement copy if none of
+    them accepted its name: from ``first`` up to but not including ``until``.
+
+    ``copies`` lists file_name, file_path, folder and the number of the ``day``
+    each arrived on. A name is processed from the first day the planner says
+    so, and as a failed one on every later day, always from its preferred copy
+    of those that have arrived."""
+    status = ledger_status(ledger).select(F.col("nome_arquivo").alias("file_name"), "status_processamento")
+    names = Window.partitionBy("file_name")
+    preferred = names.orderBy(F.col("folder") != layout.ARCHIVE, "file_path").rowsBetween(Window.unboundedPreceding, -1)
+    arrivals = [F.min(F.when(F.col("folder") == folder, F.col("day"))).over(names) for folder in (layout.REMOTE, layout.ARCHIVE)]
+    listed = copies.where(is_statement_name(F.col("file_name"))).select(
+        "file_name",
+        "file_path",
+        "day",
+        arrivals[0].alias("in_remote"),
+        arrivals[1].alias("in_archive"),
+        F.coalesce(F.min("day").over(preferred), F.lit(n_days)).alias("until"),
+    )
+
+    def begins(arrival: str):
+        present = [F.coalesce(F.col(c) <= F.col(arrival), F.lit(False)) for c in ("in_remote", "in_archive")]
+        return F.when(plan_action(*present, F.col("status_processamento")) == "process", F.col(arrival))
+
+    begin = F.least(begins("in_remote"), begins("in_archive"))
+    spans = listed.join(status, "file_name", "left").where(begin.isNotNull()).withColumn("first", F.greatest("day", begin))
+    return spans.where("first < until").select("file_name", "file_path", "first", "until")
+
+
 def file_desync(plan: DataFrame) -> DataFrame:
     """Files recorded as loaded, still in the remote folder, not archived."""
     return plan.where(F.col("action") == "report").select(

@@ -10,8 +10,8 @@ lines does not end up as one oversized group.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -389,11 +389,12 @@ def store_attribute_conflicts(files: DataFrame, loja: DataFrame, **gate_options)
 
 
 def verdicts_of(
-    gate: DataFrame, checked: DataFrame, conflicts: DataFrame
+    gate: DataFrame, checked: DataFrame, conflicts: DataFrame, key: Sequence[str] = ("file_path",)
 ) -> DataFrame:
     """All-or-nothing verdict per file copy from its gate row, its checked
     lines and its store conflicts. Messages are distinct, sorted and joined
-    by newline; null when the copy is accepted."""
+    by newline; null when the copy is accepted. ``key`` tells apart several
+    attempts to load one copy."""
     spark = gate.sparkSession
     rule_msgs = spark.createDataFrame(rule_messages(), "rule string, message string")
     check_msgs = spark.createDataFrame(list(CHECK_MESSAGES.items()), "rule string, message string")
@@ -401,16 +402,16 @@ def verdicts_of(
 
     failed = (
         checked.select(
-            "file_path",
+            *key,
             F.explode(F.concat(F.transform("failures", lambda f: f["rule"]), F.col("checks"))).alias("rule"),
         )
-        .groupBy("file_path", "rule")
+        .groupBy(*key, "rule")
         .agg(F.count(F.lit(1)).alias("n"))
         .join(F.broadcast(msg_lookup), "rule")
-        .select("file_path", F.concat("message", F.lit(" ("), F.col("n"), F.lit(" lines)")).alias("message"))
+        .select(*key, F.concat("message", F.lit(" ("), F.col("n"), F.lit(" lines)")).alias("message"))
     )
     conflict_msgs = conflicts.where(F.col("kind") == "new_conflict").select(
-        "file_path",
+        *key,
         F.concat(
             F.lit("identificacao_loja "),
             F.col(layout.STORE_KEY),
@@ -422,17 +423,17 @@ def verdicts_of(
     # Every copy contributes its gate row (a null message when it passes), so
     # the gate is read once and every copy gets exactly one verdict row.
     gate_msgs = gate.select(
-        "file_path", F.when(F.col("reason").isNotNull(), F.concat(F.lit("header: "), F.col("reason"))).alias("message")
+        *key, F.when(F.col("reason").isNotNull(), F.concat(F.lit("header: "), F.col("reason"))).alias("message")
     )
     grouped = (
         failed.unionByName(conflict_msgs)
         .unionByName(gate_msgs)
-        .groupBy("file_path")
+        .groupBy(*key)
         .agg(F.array_sort(F.collect_set("message")).alias("msgs"))
     )
     accepted = F.size("msgs") == 0
     return grouped.select(
-        "file_path", accepted.alias("accepted"), F.when(~accepted, F.array_join("msgs", "\n")).alias("messages")
+        *key, accepted.alias("accepted"), F.when(~accepted, F.array_join("msgs", "\n")).alias("messages")
     )
 
 

@@ -92,80 +92,83 @@ def load_files(
     star.chosen_copies(files).select("file_path").write.mode("overwrite").parquet(f"{staging}/copies")
     chosen = spark.read.parquet(f"{staging}/copies")
     copies = files.join(chosen, "file_path", "left_semi")
-    gate, checked = star.checked_copies(copies, loja, **gate_options)
-    gate.write.mode("overwrite").parquet(f"{staging}/gate")
-    gate = spark.read.parquet(f"{staging}/gate")
-    checked.write.mode("overwrite").parquet(f"{staging}/checked")
-    checked = spark.read.parquet(f"{staging}/checked")
-    conflicts = quality.conflicts_of_checked(checked, loja)
-    verdicts = quality.verdicts_of(gate, checked, conflicts)
-    gate.join(verdicts, "file_path").write.mode("overwrite").parquet(f"{staging}/decided")
-    decided = spark.read.parquet(f"{staging}/decided")
-    any_accepted = not decided.where("accepted").isEmpty()
+    gate, checked = _stored_checks(copies, loja, staging, **gate_options)
+    run = [F.lit(load_id).alias("load_id"), F.lit(run_date).alias("run_date"), F.lit(run_at).cast("timestamp_ntz").alias("run_at")]
+    conflicts = quality.conflicts_of_checked(checked, loja).select("*", run[0])
+    _record_runs(wh, gate.select("*", *run), _faulty_lines(checked).select("*", run[0]), conflicts, checked, loja, staging)
+    wh.commit(load_id, run_at)
+    return LoadRun(wh, load_id, staging)
 
-    return _record_run(wh, decided, checked, loja, load_id, staging, run_date, run_at, any_accepted)
 
+def _stored_checks(copies: DataFrame, loja: DataFrame, staging: str, **gate_options) -> tuple[DataFrame, DataFrame]:
+    """Gate rows and checked lines of ``copies``, stored in the staging folder."""
+    stored = []
+    for name, df in zip(("gate", "checked"), star.checked_copies(copies, loja, **gate_options), strict=True):
+        df.write.mode("overwrite").parquet(f"{staging}/{name}")
+        stored.append(copies.sparkSession.read.schema(df.schema).parquet(f"{staging}/{name}"))
+    return stored[0], stored[1]
 
-def _record_run(
-    wh: Warehouse,
-    decided: DataFrame,
-    checked: DataFrame,
-    loja: DataFrame,
-    load_id: str,
-    staging: str,
-    run_date: _dt.date,
-    run_at: _dt.datetime,
-    any_accepted: bool,
-) -> LoadRun:
-    """Write a run's facts, new dimension keys, violations, report and ledger
-    rows from its per-copy decisions, then commit it."""
-    verdicts = decided.select("file_path", "accepted", "messages")
-    run_ts = F.lit(run_at).cast("timestamp_ntz")
+
+def _faulty_lines(checked: DataFrame) -> DataFrame:
+    return checked.where((F.size("failures") > 0) | (F.size("checks") > 0)).select(
+        "file_path", "file_name", "line_no", F.col(f"s_{layout.STORE_KEY}").alias(layout.STORE_KEY), "failures", "checks"
+    )
+
+
+def _record_runs(
+    wh: Warehouse, attempts: DataFrame, faulty: DataFrame, conflicts: DataFrame, checked: DataFrame, loja: DataFrame, staging: str
+) -> None:
+    """Decide every attempt and write the facts, new dimension keys,
+    violations, report and ledger rows of its run; the caller commits.
+
+    ``attempts`` has the gate row of each copy tried, with ``load_id``,
+    ``run_date`` and ``run_at`` of the run that tried it. ``faulty`` and
+    ``conflicts`` have what was wrong with it then. A copy may be tried by many
+    runs but is accepted by one at most."""
+    spark = wh.spark
+    attempt = ["file_path", "load_id"]
+    verdicts = quality.verdicts_of(attempts, faulty, conflicts, attempt)
+    attempts.join(verdicts, attempt).write.mode("overwrite").parquet(f"{staging}/decided")
+    decided = spark.read.parquet(f"{staging}/decided")
     status = F.when(F.col("accepted"), F.lit(layout.STATUS_OK)).otherwise(F.lit(layout.STATUS_FAILED))
-    generated = F.coalesce(F.col("header_date"), F.lit(run_date))
+    generated = F.coalesce(F.col("header_date"), F.col("run_date"))
+    ledger_id = uuid_like(F.col("load_id"), F.col("file_name"))
     ledger_rows = decided.select(
-        uuid_like(F.lit(load_id), F.col("file_name")).alias("id"),
+        ledger_id.alias("id"),
         F.col("file_name").alias("nome_arquivo"),
         generated.alias("data_geracao"),
-        run_ts.alias("data_processamento"),
+        F.col("run_at").alias("data_processamento"),
         status.alias("status_processamento"),
         F.when(~F.col("accepted"), F.col("messages")).alias("erro_processamento"),
         F.when(
             F.col("accepted"),
             F.when(F.col("folder") == layout.ARCHIVE, F.col("file_path")).otherwise(archive_path(F.col("file_name"), generated)),
         ).alias("caminho_arquivo"),
-        run_ts.alias("created_at"),
-        run_ts.alias("updated_at"),
-        F.lit(load_id).alias("load_id"),
+        F.col("run_at").alias("created_at"),
+        F.col("run_at").alias("updated_at"),
+        "load_id",
     )
 
-    accepted = checked.join(verdicts.where("accepted").select("file_path"), "file_path", "left_semi")
-    file_ids = ledger_rows.select(F.col("nome_arquivo").alias("file_name"), F.col("id").alias("file_id"))
+    loaded = decided.where("accepted").select("file_path", ledger_id.alias("file_id"), "load_id", "run_at")
+    accepted = checked.join(loaded, "file_path")
     facts = (
-        accepted.join(file_ids, "file_name")
-        .withColumn("id", uuid_like(F.col("file_id"), F.col("line_no").cast("string")))
+        accepted.withColumn("id", uuid_like(F.col("file_id"), F.col("line_no").cast("string")))
         .withColumn("data_transacao", F.col("data_transacao").cast("timestamp_ntz"))
-        .withColumn("created_at", run_ts)
-        .withColumn("updated_at", run_ts)
-        .withColumn("load_id", F.lit(load_id))
+        .withColumn("created_at", F.col("run_at"))
+        .withColumn("updated_at", F.col("run_at"))
         .withColumn("sale_month", sale_month(F.col("data_transacao")))
     )
-    if any_accepted:
+    if not loaded.isEmpty():
         wh.append("transacoes", facts)
-        _append_new_dimensions(wh, accepted, loja, load_id, run_ts)
+        _append_new_dimensions(wh, accepted, loja)
 
-    violations = checked.select(
-        "file_name",
-        "file_path",
-        "line_no",
-        F.explode(
-            F.concat(
-                F.col("failures"),
-                F.transform("checks", lambda c: F.struct(c.alias("rule"), F.lit(None).cast("string").alias("value"))),
-            )
-        ).alias("v"),
-    ).select("file_name", "file_path", "line_no", F.col("v.rule").alias("rule"), F.col("v.value").alias("value"), F.lit(load_id).alias("load_id"))
-    wh.append("violations", violations)
+    no_value = F.lit(None).cast("string").alias("value")
+    by_rule = F.concat("failures", F.transform("checks", lambda c: F.struct(c.alias("rule"), no_value)))
+    lines = faulty.select("load_id", "file_name", "file_path", "line_no", F.inline(by_rule))
+    whole_file = attempts.select("load_id", "file_name", "file_path", F.lit(0).alias("line_no"), F.col("reason").alias("rule"), no_value)
+    rejected = whole_file.where("rule is not null")
+    disputed = whole_file.join(conflicts.where("kind = 'new_conflict'"), attempt, "left_semi").withColumn("rule", F.lit("new_conflict"))
+    wh.append("violations", lines.unionByName(rejected).unionByName(disputed))
 
     report = decided.select(
         "file_name",
@@ -176,22 +179,23 @@ def _record_run(
     )
     report.hint("rebalance").write.mode("overwrite").parquet(f"{staging}/report")
     wh.append("controle_arquivos", ledger_rows)
-    wh.commit(load_id, run_at)
-    return LoadRun(wh, load_id, staging)
 
 
-def _append_new_dimensions(wh: Warehouse, accepted: DataFrame, loja: DataFrame, load_id: str, run_ts: Column) -> None:
-    """Insert store, product, payment and calendar keys not yet present;
-    existing rows are never updated."""
-    audit = [run_ts.alias("created_at"), run_ts.alias("updated_at"), F.lit(load_id).alias("load_id")]
-    stores = star.new_stores(accepted, loja)
-    wh.append("loja", stores.select(uuid_like(F.lit("loja"), F.col(layout.STORE_KEY)).alias("id"), "*", *audit))
-    products = star.new_products(accepted, wh.dimension("produto"))
-    wh.append("produto", products.select(uuid_like(F.lit("produto"), F.col("codigo_produto")).alias("id"), "*", *audit))
-    payments = star.new_payments(accepted, wh.dimension("pagamento"))
-    wh.append("pagamento", payments.select(uuid_like(F.lit("pagamento"), F.col("codigo_bandeira")).alias("id"), "*", *audit))
+def _append_new_dimensions(wh: Warehouse, accepted: DataFrame, loja: DataFrame) -> None:
+    """Insert store, product, payment and calendar keys not yet present, as
+    rows of the first run that has them; existing rows are never updated."""
+
+    def insert(table: str, rows: DataFrame, key: str, found_in: str) -> None:
+        first = accepted.groupBy(F.col(found_in).alias(key)).agg(F.min(F.struct("load_id", "run_at")).alias("run"))
+        audit = [F.col("run.run_at").alias("created_at"), F.col("run.run_at").alias("updated_at"), F.col("run.load_id").alias("load_id")]
+        new_id = uuid_like(F.lit(table), F.col(key).cast("string")).alias("id")
+        wh.append(table, rows.join(first, key).select(new_id, *rows.columns, *audit))
+
+    insert("loja", star.new_stores(accepted, loja, ("load_id", "file_name")), layout.STORE_KEY, f"s_{layout.STORE_KEY}")
+    insert("produto", star.new_products(accepted, wh.dimension("produto")), "codigo_produto", "codigo_produto")
+    insert("pagamento", star.new_payments(accepted, wh.dimension("pagamento")), "codigo_bandeira", "codigo_bandeira")
     dates = star.dim_calendar(accepted).join(wh.dimension("tempo").select("data"), "data", "left_anti")
-    wh.append("tempo", dates.select(uuid_like(F.lit("tempo"), F.col("data").cast("string")).alias("id"), "*", *audit))
+    insert("tempo", dates, "data", "data_transacao")
 
 
 @dataclass
@@ -349,24 +353,90 @@ def finish_deletes(wh: Warehouse) -> None:
 def backfill_by_day(wh: Warehouse, files: DataFrame, **gate_options) -> DataFrame:
     """Replay the landing history one day at a time, as the daily run would.
 
-    On day d the folders hold the copies that arrived by d; the run plans
-    from them and the ledger as left by all earlier days, then loads. One row
-    per day: run_day, processed, accepted, rejected. The day list is the only
-    thing collected; it grows with the length of the history, not the data."""
+    On day d the folders hold the copies that arrived by d, and the run starts
+    from what all earlier days left. One row per day: run_day, processed,
+    accepted, rejected. The warehouse ends up as after that many daily runs.
+
+    Every copy is parsed and checked once. What earlier days can change about a
+    later verdict is only which stores are known, so the days are settled on
+    small tables, one row per copy or per new store in it (see
+    :func:`_acceptance_days`). The day list is the only thing collected; it
+    grows with the length of the history, not the data."""
     spark = wh.spark
-    arrived = files.withColumn("_day", F.to_date("modified_at"))
-    days = [r[0] for r in arrived.select("_day").distinct().orderBy("_day").collect()]
-    results = []
-    for day in days:
-        visible = arrived.where(F.col("_day") <= F.lit(day)).drop("_day")
-        run = daily_run(wh, visible, day, **gate_options)
-        if run.load is None:
-            results.append((day, 0, 0, 0))
-            continue
-        c = run.load.report().agg(
-            F.count(F.lit(1)).alias("processed"),
-            F.count_if(F.col("status") == layout.STATUS_OK).alias("accepted"),
-            F.count_if(F.col("status") == layout.STATUS_FAILED).alias("rejected"),
-        ).first()
-        results.append((day, c["processed"], c["accepted"], c["rejected"]))
-    return spark.createDataFrame(results, "run_day date, processed bigint, accepted bigint, rejected bigint")
+    wh.create()
+    finish_deletes(wh)
+    at = now()
+    batch = new_load_id(at)
+    staging = f"{wh.root}/staging/load_id={batch}"
+
+    arrival = F.to_date("modified_at").alias("run_date")
+    days = [r[0] for r in files.select(arrival).where("run_date is not null").distinct().orderBy("run_date").collect()]
+    runs = [(i, day, f"{batch}-{i:05}", at + _dt.timedelta(microseconds=i)) for i, day in enumerate(days)]
+    calendar = spark.createDataFrame(runs, "day int, run_date date, load_id string, run_at timestamp_ntz")
+    listing = files.select("file_name", "file_path", "folder", arrival).join(F.broadcast(calendar), "run_date")
+    ledger_ops.processing_spans(listing, wh.ledger(), len(days)).write.parquet(f"{staging}/spans")
+    spans = spark.read.parquet(f"{staging}/spans")
+
+    loja = wh.dimension("loja")
+    gate, checked = _stored_checks(files.join(spans.select("file_path"), "file_path", "left_semi"), loja, staging, **gate_options)
+    accepted, known = _acceptance_days(spans, gate, checked, len(days), staging)
+
+    last = F.least(F.col("until") - 1, F.col("accepted_on"))
+    tried = spans.join(accepted.select("file_name", "accepted_on"), "file_name", "left").withColumn("last", last).where("first <= last")
+    tried = tried.select("file_path", F.explode(F.sequence("first", "last")).alias("day")).join(F.broadcast(calendar), "day")
+    tried.write.parquet(f"{staging}/tried")
+    tried = spark.read.parquet(f"{staging}/tried")
+
+    def as_of_each_day(found: DataFrame) -> DataFrame:
+        found = found.join(tried.select("file_path", "load_id", "day"), "file_path").join(known, layout.STORE_KEY, "left")
+        return found.withColumn("is_known", F.coalesce(F.col("known_from") <= F.col("day"), F.lit(False)))
+
+    faulty = as_of_each_day(_faulty_lines(checked))
+    faulty = faulty.withColumn("checks", F.when(F.col("is_known"), F.array_remove("checks", "C3")).otherwise(F.col("checks")))
+    conflicts = as_of_each_day(quality.conflicts_of_checked(checked, loja)).where("not is_known")
+    _record_runs(wh, gate.join(tried, "file_path"), faulty, conflicts, checked, loja, staging)
+    wh.commit_runs([(load_id, run_at) for _, _, load_id, run_at in runs])
+
+    counts = spark.read.parquet(f"{staging}/decided").groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("processed"), F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")
+    )
+    return calendar.join(counts, "load_id", "left").select(
+        F.col("run_date").alias("run_day"), *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("processed", "accepted", "rejected")]
+    )
+
+
+def _acceptance_days(spans: DataFrame, gate: DataFrame, checked: DataFrame, n_days: int, staging: str) -> tuple[DataFrame, DataFrame]:
+    """(file_name, file_path, accepted_on) of the names that are accepted some
+    day, and (store, known_from) of the stores they bring.
+
+    A copy whose only faults concern new stores passes once other files have
+    made those stores known. Acceptance on a day depends on earlier days alone,
+    so repeating the step settles one more day at least each time, and what no
+    longer changes is the outcome of the daily runs. The number of steps is the
+    length of the longest chain of files that wait for each other."""
+    spark = checked.sparkSession
+    other_faults = (F.size("failures") > 0) | (F.size(F.array_remove("checks", "C3")) > 0)
+    broken = checked.where(other_faults).select("file_path").union(gate.where("reason is not null").select("file_path"))
+    spans.join(broken, "file_path", "left_anti").write.parquet(f"{staging}/sound")
+    sound = spark.read.parquet(f"{staging}/sound")
+    attributes = [f"s_{a}" for a in layout.STORE_ATTRIBUTES]
+    stores = checked.where("not known_store").groupBy("file_path", F.col(f"s_{layout.STORE_KEY}").alias(layout.STORE_KEY), *attributes)
+    stores = stores.agg(F.max(F.array_contains("checks", "C3")).alias("bad_id")).groupBy("file_path", layout.STORE_KEY)
+    stores.agg((F.max("bad_id") | (F.count(F.lit(1)) > 1)).alias("waits")).write.parquet(f"{staging}/new-stores")
+    stores = spark.read.parquet(f"{staging}/new-stores")
+
+    known = spark.createDataFrame([], f"{layout.STORE_KEY} string, known_from int")
+    step = 0
+    while True:
+        waiting = stores.where("waits").join(known, layout.STORE_KEY, "left").groupBy("file_path")
+        waiting = waiting.agg(F.max(F.coalesce("known_from", F.lit(n_days))).alias("ready"))
+        passing = sound.join(waiting, "file_path", "left").withColumn("accepted_on", F.greatest("first", "ready")).where("accepted_on < until")
+        passing = passing.groupBy("file_name").agg(F.min(F.struct("accepted_on", "file_path")).alias("p")).select("file_name", "p.*")
+        passing.write.parquet(f"{staging}/accepted-{step}")
+        accepted = spark.read.parquet(f"{staging}/accepted-{step}")
+        found = accepted.join(stores, "file_path").groupBy(layout.STORE_KEY).agg((F.min("accepted_on") + 1).alias("known_from"))
+        found.write.parquet(f"{staging}/known-{step}")
+        found = spark.read.parquet(f"{staging}/known-{step}")
+        if found.exceptAll(known).isEmpty() and known.exceptAll(found).isEmpty():
+            return accepted, known
+        known, step = found, step + 1

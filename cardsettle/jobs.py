@@ -8,12 +8,13 @@ logic lives in :mod:`cardsettle.operators`, :mod:`cardsettle.sources` and
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsettle import layout
-from cardsettle.operators import fees, ledger, quality, star
+from cardsettle.operators import fees, ledger, quality, receivables, star
 from cardsettle.operators.rate_cards import card_rates, rate_card as _rate_card
 from cardsettle.plans import lifecycle
 from cardsettle.plans import load as load_plans
@@ -28,6 +29,8 @@ BASE_CARD = "proposta_2026_base"
 EMPTY_CARD = "proposta_vazia"
 REPORT_MONTH = _dt.date(2025, 6, 1)
 TOP_RATES = 3
+# The day of the latest statements.
+AGING_DATE = _dt.date(2026, 1, 6)
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -135,6 +138,26 @@ def sales_across_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fees.sales_across_files(_t(spark, tables_dir, "transacoes"))
 
 
+def fee_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fees.fee_by_weekday(_t(spark, tables_dir, "transacoes"), _t(spark, tables_dir, "produto"))
+
+
+def discount_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fees.discount_mismatches(_t(spark, tables_dir, "transacoes"), _t(spark, tables_dir, "transacoes_historico"))
+
+
+def negotiation_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fees.negotiation_targets(_t(spark, tables_dir, "transacoes"), _t(spark, tables_dir, "produto"))
+
+
+def settlement_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return receivables.settlement_reconciliation(_t(spark, tables_dir, "transacoes"))
+
+
+def receivables_aging(spark: SparkSession, tables_dir: str, as_of: _dt.date = AGING_DATE) -> DataFrame:
+    return receivables.receivables_aging(settlement_reconciliation(spark, tables_dir), as_of)
+
+
 # ---------------------------------------------------------------------------
 # Statement records
 # ---------------------------------------------------------------------------
@@ -337,6 +360,28 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_plans.run_summary(daily_run(wh, _files(spark, tables_dir), RUN_DATE))
 
 
+def daily_fee_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the daily load, then report fees per month and product from the
+    warehouse it leaves, so new statements show at once."""
+    wh = warehouse_from_tables(spark, tables_dir, _ALL_TABLES)
+    daily_run(wh, _files(spark, tables_dir), RUN_DATE)
+    return fees.monthly_fees(wh.facts(), wh.table("produto"))
+
+
+def load_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a daily load and the retry of its failures recorded as wrong, per
+    file, line and rule; line 0 stands for the whole file."""
+    wh = warehouse_from_tables(spark, tables_dir, _ALL_TABLES)
+    recorded = []
+    for load_no in (1, 2):
+        run = daily_run(wh, _files(spark, tables_dir), RUN_DATE)
+        if run.load:
+            found = wh.committed("violations").where(F.col("load_id") == run.load.load_id)
+            recorded.append(found.select(F.lit(load_no).alias("load_no"), "file_name", "line_no", "rule", "value"))
+    none = wh.committed("violations").limit(0).select(F.lit(0).alias("load_no"), "file_name", "line_no", "rule", "value")
+    return reduce(DataFrame.unionByName, recorded, none)
+
+
 def _first_loaded_name(spark: SparkSession, tables_dir: str, with_copy: bool) -> str | None:
     ok = _t(spark, tables_dir, "controle_arquivos").where(F.col("status_processamento") == layout.STATUS_OK)
     names = ok.select(F.col("nome_arquivo").alias("file_name"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,7 +72,10 @@ def distinct_sales(transacoes: DataFrame, produto: DataFrame, month: _dt.date |
 
     Forecast, settlement, installment and repeated rows of a sale count once,
     also across files; all entry types count. With ``month``, rows whose sale
-    date falls outside that calendar month are removed first."""
+    date falls outside that calendar month are removed first; facts of a
+    warehouse (``Warehouse.facts``) are then read from that month's folders only."""
+    if month is not None and "sale_month" in transacoes.columns:
+        transacoes = transacoes.where(F.col("sale_month") == F.lit(f"{month_bounds(month)[0]:%Y-%m}"))
     facts = transacoes.select("nsu_host_transacao", "valor_bruto_venda", "valor_liquido_venda", "codigo_produto", "data_transacao")
     if month is not None:
         first, nxt = month_bounds(month)
@@ -122,6 +126,68 @@ def mdr_by_store_product(transacoes: DataFrame, produto: DataFrame) -> DataFrame
     return agg.withColumn("mdr_percentual", rate_pct(F.col("mdr_nominal"), F.col("valor_total")))
 
 
+def _fees(sales: DataFrame, *by: str) -> DataFrame:
+    """Number, gross, net, fee and effective rate of ``sales`` per group."""
+    agg = sales.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("total_transacoes"),
+        F.sum("valor_bruto_venda").cast("decimal(25,2)").alias("valor_total"),
+        F.sum("valor_liquido_venda").cast("decimal(25,2)").alias("valor_liquido"),
+        F.sum(F.col("valor_bruto_venda") - F.col("valor_liquido_venda")).cast("decimal(25,2)").alias("mdr_nominal"),
+    )
+    return agg.withColumn("mdr_percentual", rate_pct(F.col("mdr_nominal"), F.col("valor_total")))
+
+
+def fee_by_weekday(transacoes: DataFrame, produto: DataFrame) -> DataFrame:
+    """Fee per weekday of the sale date, named in English as in the calendar
+    dimension. A sale counts once per sale date."""
+    facts = transacoes.withColumn("data", F.col("data_transacao").cast("date"))
+    sales = facts.join(_products(produto), "codigo_produto").select("data", *PRODUCT_SALE_KEY).distinct()
+    return _fees(sales.withColumn("dia_semana", F.date_format("data", "EEEE")), "dia_semana")
+
+
+def monthly_fees(transacoes: DataFrame, produto: DataFrame) -> DataFrame:
+    """Fee per month of the sale date and card product; a sale counts once a month."""
+    facts = transacoes.withColumn("mes", month_start(F.col("data_transacao")))
+    sales = facts.join(_products(produto), "codigo_produto").select("mes", *PRODUCT_SALE_KEY).distinct()
+    return _fees(sales, "mes", "codigo_produto", "descricao")
+
+
+def discount_mismatches(*facts: DataFrame) -> DataFrame:
+    """Sales whose recorded discount is not gross minus net, and by how much.
+
+    The tables count as one. A sale recorded with several discounts gives a row
+    for each wrong one."""
+    key = ["nsu_host_transacao", "valor_bruto_venda", "valor_liquido_venda", "valor_desconto", "codigo_produto"]
+    rows = reduce(DataFrame.unionByName, [df.select(*key) for df in facts])
+    fee = F.col("valor_bruto_venda") - F.col("valor_liquido_venda")
+    wrong = rows.where(F.col("valor_desconto") != fee).distinct()
+    return wrong.select(*key, fee.alias("mdr_nominal"), (F.col("valor_desconto") - fee).alias("diferenca"))
+
+
+def negotiation_targets(transacoes: DataFrame, produto: DataFrame) -> DataFrame:
+    """Each store's rate per card product and installment class beside the rate
+    of all stores together, and the fee it pays above (or below) that rate."""
+    key = ["identificacao_loja", *MONTHLY_SALE_KEY]
+    sales = transacoes.join(_products(produto), "codigo_produto").select(*key).distinct()
+    group = ["codigo_produto", "tipo_parcelamento"]
+    fee = F.col("valor_bruto_venda") - F.col("valor_liquido_venda")
+    stores = sales.withColumn("tipo_parcelamento", installment_class(F.col("numero_total_parcelas"))).groupBy("identificacao_loja", *group).agg(
+        F.sum("valor_bruto_venda").cast("decimal(25,2)").alias("volume_total"), F.sum(fee).cast("decimal(25,2)").alias("mdr_atual")
+    )
+    # At most one row per product label and class.
+    together = stores.groupBy(*group).agg(rate_pct(F.sum("mdr_atual"), F.sum("volume_total")).alias("taxa_geral"))
+    expected = F.col("volume_total").cast("double") * F.col("taxa_geral") / 100
+    return stores.join(F.broadcast(together), group).select(
+        "identificacao_loja",
+        *group,
+        "volume_total",
+        "mdr_atual",
+        rate_pct(F.col("mdr_atual"), F.col("volume_total")).alias("taxa_loja"),
+        "taxa_geral",
+        (F.col("mdr_atual") - F.round(expected, 2).cast("decimal(25,2)")).cast("decimal(25,2)").alias("mdr_excedente"),
+    )
+
+
 def mdr_by_capture_method(transacoes: DataFrame, produto: DataFrame) -> DataFrame:
     """Fee and effective rate per capture method (POS, internet, manual...).
     A sale is counted once per capture method it was recorded with."""

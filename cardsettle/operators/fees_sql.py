@@ -181,3 +181,23 @@ SELECT meio_captura, count(*) AS total_transacoes, sum(valor_bruto_venda) AS val
 FROM s GROUP BY meio_captura
 ORDER BY mdr_nominal DESC, meio_captura
 """
+
+FEE_BY_WEEKDAY_SQL = """
+WITH s AS (
+  SELECT DISTINCT CAST(data_transacao AS DATE) AS d, nsu_host_transacao, valor_bruto_venda, valor_liquido_venda, codigo_produto, descricao
+  FROM transacoes JOIN (SELECT codigo_produto, descricao FROM produto) USING (codigo_produto))
+SELECT dayname(d) AS dia_semana, count(*) AS total_transacoes, sum(valor_bruto_venda) AS valor_total,
+       sum(valor_liquido_venda) AS valor_liquido, sum(valor_bruto_venda - valor_liquido_venda) AS mdr_nominal,
+       CAST(sum(valor_bruto_venda - valor_liquido_venda) AS DOUBLE) / nullif(CAST(sum(valor_bruto_venda) AS DOUBLE), 0) * 100 AS mdr_percentual
+FROM s GROUP BY dia_semana
+"""
+
+DISCOUNT_MISMATCHES_SQL = """
+SELECT DISTINCT nsu_host_transacao, valor_bruto_venda, valor_liquido_venda, valor_desconto, codigo_produto,
+       valor_bruto_venda - valor_liquido_venda AS mdr_nominal,
+       valor_desconto - (valor_bruto_venda - valor_liquido_venda) AS diferenca
+FROM (SELECT nsu_host_transacao, valor_bruto_venda, valor_liquido_venda, valor_desconto, codigo_produto FROM transacoes
+      UNION ALL
+      SELECT nsu_host_transacao, valor_bruto_venda, valor_liquido_venda, valor_desconto, codigo_produto FROM transacoes_historico)
+WHERE valor_desconto <> valor_bruto_venda - valor_liquido_venda
+"""

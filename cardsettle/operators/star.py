@@ -83,12 +83,12 @@ def dim_payment(accepted: DataFrame) -> DataFrame:
     return accepted.select("codigo_bandeira", F.col("tipo_transacao").alias("tipo_pagamento")).distinct()
 
 
-def new_stores(accepted: DataFrame, loja: DataFrame) -> DataFrame:
-    """Stores missing from ``loja``, with the attributes shown in the
-    alphabetically first accepted file containing them."""
+def new_stores(accepted: DataFrame, loja: DataFrame, order: tuple[str, ...] = ("file_name",)) -> DataFrame:
+    """Stores missing from ``loja``, with the attributes shown in the accepted
+    file containing them that comes first by ``order``."""
     attrs = [F.col(f"s_{a}").alias(a) for a in layout.STORE_ATTRIBUTES]
     first = accepted.groupBy(F.col(f"s_{layout.STORE_KEY}").alias(layout.STORE_KEY)).agg(
-        F.min(F.struct(F.col("file_name"), *attrs)).alias("m")
+        F.min(F.struct(*order, *attrs)).alias("m")
     )
     known = loja.select(layout.STORE_KEY).distinct()
     return first.join(known, layout.STORE_KEY, "left_anti").select(
@@ -127,13 +127,26 @@ def _one_per_key(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
     return df.groupBy(key).agg(F.min(F.struct(*cols)).alias("m")).select(key, *[F.col(f"m.{c}").alias(c) for c in cols])
 
 
+#: One busy store's facts are dealt over this many tasks when stores are joined.
+STORE_SALTS = 16
+
+
+def _join_stores(facts: DataFrame, stores: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``facts`` to one row per store, repeated for every salt, so that no
+    task gets all facts of a store. Spark can't split such a store by itself
+    where the other side is an aggregate."""
+    salts = F.explode(F.sequence(F.lit(0), F.lit(STORE_SALTS - 1)))
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(STORE_SALTS)).cast("int"))
+    return salted.join(stores.withColumn("_salt", salts), [layout.STORE_KEY, "_salt"], how).drop("_salt")
+
+
 def star_view(
     transacoes: DataFrame, produto: DataFrame, pagamento: DataFrame, loja: DataFrame, ledger: DataFrame
 ) -> DataFrame:
     """Fact rows joined to product, payment, store, calendar attributes and
     their ledger row. Product and payment are bounded (one row per label) and
     broadcast; store and ledger grow with the data and are left to adaptive
-    execution, which broadcasts them while small and splits skewed stores."""
+    execution, which broadcasts them while small."""
     prod = F.broadcast(_one_per_key(produto, "codigo_produto", ["descricao"]))
     pay = F.broadcast(_one_per_key(pagamento, "codigo_bandeira", ["tipo_pagamento"]))
     store = _one_per_key(loja, layout.STORE_KEY, ["cnpj_ec_pagamento"])
@@ -152,7 +165,7 @@ def star_view(
         "valor_bruto_venda",
         "valor_liquido_venda",
     )
-    joined = facts.join(prod, "codigo_produto").join(pay, "codigo_bandeira").join(store, layout.STORE_KEY).join(led, "file_id")
+    joined = _join_stores(facts.join(prod, "codigo_produto").join(pay, "codigo_bandeira"), store).join(led, "file_id")
     data = F.col("data_transacao").cast("date")
     return joined.select(
         "id",
@@ -211,10 +224,11 @@ def orphan_facts(
         return df.select(F.col(col).alias(f"_{flag}")).distinct().withColumn(flag, F.lit(True))
 
     facts = transacoes.select("id", "codigo_bandeira", "codigo_produto", layout.STORE_KEY, "file_id")
+    stores = loja.select(layout.STORE_KEY).distinct().withColumn("has_store", F.lit(True))
     j = (
-        facts.join(F.broadcast(present(pagamento, "codigo_bandeira", "has_pay")), F.col("codigo_bandeira") == F.col("_has_pay"), "left")
+        _join_stores(facts, stores, "left")
+        .join(F.broadcast(present(pagamento, "codigo_bandeira", "has_pay")), F.col("codigo_bandeira") == F.col("_has_pay"), "left")
         .join(F.broadcast(present(produto, "codigo_produto", "has_prod")), F.col("codigo_produto") == F.col("_has_prod"), "left")
-        .join(present(loja, layout.STORE_KEY, "has_store"), F.col(layout.STORE_KEY) == F.col("_has_store"), "left")
         .join(present(ledger, "id", "has_file"), F.col("file_id") == F.col("_has_file"), "left")
     )
     refs = F.array_compact(

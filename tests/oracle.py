@@ -10,7 +10,7 @@ import os
 
 import duckdb
 
-TABLES = ("statement_files", "controle_arquivos", "transacoes", "loja", "produto", "pagamento", "rate_cards")
+TABLES = ("statement_files", "controle_arquivos", "transacoes", "transacoes_historico", "loja", "produto", "pagamento", "rate_cards")
 
 
 def duck(tables_dir: str, sql: str) -> list[tuple]:

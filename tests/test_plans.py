@@ -36,11 +36,11 @@ def test_month_report_pushes_the_date_filter_and_prunes_columns(spark, sf0001):
     assert "BroadcastHashJoin" in plan
 
 
-def test_warehouse_month_filter_prunes_sale_month_partitions(spark, scratch):
+def test_month_report_on_a_warehouse_reads_only_that_month(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     wh.create()
     landing = files_df(spark, {"EXTRATO_TEST_72416_20250912_00001": statement([detail_line()])})
     load.load_files(wh, landing, dt.date(2026, 1, 7))
-    facts = wh.facts().where("sale_month = '2025-08'")
-    plan = _plan(facts)
-    assert "PartitionFilters: [isnotnull(sale_month" in plan
+    report = fees.mdr_by_product(wh.facts(), wh.table("produto"), dt.date(2025, 8, 1))
+    assert "PartitionFilters: [isnotnull(sale_month" in _plan(report)
+    assert [r.total_transacoes for r in report.collect()] == [1]

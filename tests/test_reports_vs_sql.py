@@ -5,7 +5,7 @@ repeated rows and repeated keys."""
 import pytest
 
 from cardsettle import jobs
-from cardsettle.operators import fees_sql, ledger_sql, star_sql
+from cardsettle.operators import fees_sql, ledger_sql, receivables_sql, star_sql
 from conftest import data_dir
 from oracle import assert_same
 
@@ -27,6 +27,10 @@ CASES = [
     ("mdr_rate_trend", fees_sql.MDR_RATE_TREND_SQL, False),
     ("fee_rate_trend_model", fees_sql.FEE_RATE_TREND_MODEL_SQL, False),
     ("sales_across_files", fees_sql.SALES_ACROSS_FILES_SQL, False),
+    ("fee_by_weekday", fees_sql.FEE_BY_WEEKDAY_SQL, False),
+    ("discount_mismatches", fees_sql.DISCOUNT_MISMATCHES_SQL, False),
+    ("settlement_reconciliation", receivables_sql.SETTLEMENT_RECONCILIATION_SQL, False),
+    ("receivables_aging", receivables_sql.RECEIVABLES_AGING_SQL, False),
     ("ledger_status", ledger_sql.LEDGER_STATUS_SQL, False),
     ("processed_files", ledger_sql.PROCESSED_FILES_SQL, False),
     ("audit_columns", ledger_sql.AUDIT_COLUMNS_SQL, False),

@@ -141,32 +141,38 @@ def _undecided_pairs(rooted: DataFrame, docs: DataFrame, sampler, min_similarity
     With shingles in one order, from rare to frequent, two documents that are
     similar enough share one of those that come first in both: the rest weighs
     too little. Documents that only have a frequent passage in common don't.
+    From their first common shingle on, both must also weigh enough for the
+    similarity; copies that differ in too many places of their own don't.
     """
 
     def rare_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            rows, found, rests, totals = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0)], [np.zeros(0)]
             for row, _, distinct, counts in _shingles(batch.column("text")):
                 order = np.lexsort((distinct, -sampler.value.idf[distinct % np.uint64(COUNTERS)]))
                 weights = sampler.value.weights(distinct, counts)[order].astype(np.float64)
                 rest = weights[::-1].cumsum()[::-1]
-                first = order[rest >= min_similarity * rest[0] * (1 - 1e-6)]
-                rows.append(np.full(len(first), row))
-                found.append(distinct[first])
+                near = rest >= min_similarity * rest[0] * (1 - 1e-6)
+                rows.append(np.full(near.sum(), row))
+                found.append(distinct[order[near]])
+                rests.append(rest[near])
+                totals.append(np.full(near.sum(), rest[0]))
             rows = pa.array(np.concatenate(rows))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(rows), batch.column("root").take(rows), pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "root", "shingle"])
+            columns = [np.concatenate(found).view(np.int64), np.concatenate(rests), np.concatenate(totals)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(rows), batch.column("root").take(rows), *map(pa.array, columns)], ["doc_id", "root", "shingle", "rest", "total"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     mixed = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
     open_docs = rooted.join(staged(mixed, "mixed-bands"), "band").select("doc_id", "root").distinct()
-    rare = docs.join(open_docs, "doc_id").select("doc_id", "root", "text").mapInArrow(rare_shingles, f"doc_id {id_type}, root {id_type}, shingle long")
+    rare = docs.join(open_docs, "doc_id").select("doc_id", "root", "text").mapInArrow(rare_shingles, f"doc_id {id_type}, root {id_type}, shingle long, rest double, total double")
     rare = staged(rare, "rare-shingles")
     # Within the largest root of a shingle nothing is open, so only the others look for partners.
     shared = rare.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.max(F.struct("n", "root")).alias("main"), F.count("*").alias("roots"))
     shared = staged(shared.where("roots > 1").select("shingle", F.col("main.root").alias("main")), "shared-shingles")
-    apart = rare.join(shared, "shingle").where("root != main").select("shingle", F.col("doc_id").alias("a"), F.col("root").alias("root_a"))
-    others = rare.select("shingle", F.col("doc_id").alias("b"), F.col("root").alias("root_b"))
-    pairs = apart.join(others, "shingle").where("root_a != root_b")
+    apart = rare.join(shared, "shingle").where("root != main").select("shingle", F.col("doc_id").alias("a"), F.col("root").alias("root_a"), F.col("rest").alias("rest_a"), F.col("total").alias("total_a"))
+    others = rare.select("shingle", F.col("doc_id").alias("b"), F.col("root").alias("root_b"), "rest", "total")
+    least = min_similarity / (1 + min_similarity) * (1 - 1e-6)
+    pairs = apart.join(others, "shingle").where("root_a != root_b").where(F.least("rest", "rest_a") >= least * (F.col("total") + F.col("total_a")))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from cardsettle.llm.staging import staged
 CAPACITY = 4096
 END_ID = 1
 _CACHED_WORDS = 1 << 20
+_ROWS_AT_ONCE = 1024
 #: Pieces of one length are numbered in so many parts at least, and in parts of about so many pieces.
 _PARTS, _PART_PIECES = 64, 1_000_000
 
@@ -36,25 +38,31 @@ def _tokenizer(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition), {"": b""}
+    return Tokenizer.from_str(definition), {}
 
 
-def _token_ids(texts: list[str], definition: str) -> Iterator[bytes]:
-    """Little-endian 32-bit ids of every text. This vocabulary drops white
-    space and never joins what it separates, so the ids of a text are those of
-    its words, and frequent words are tokenised once."""
+def _token_ids(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in one array, and where those of each text end.
+    This vocabulary drops white space and never joins what it separates, so the
+    ids of a text are those of its words, and a word is tokenised once."""
     tokenizer, known = _tokenizer(definition)
-    split = [text.replace("\n", " ").split(" ") for text in texts]
-    new = list(set().union(*split).difference(known))
+    words = pc.split_pattern(pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " "), " ")
+    coded = words.flatten().dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    new = [word for word in distinct if word not in known]
     if len(known) + len(new) > _CACHED_WORDS:
         known.clear()
-        new = list(set().union(*split))
+        new = distinct
     for lo in range(0, len(new), 10_000):
         some = new[lo : lo + 10_000]
         for word, encoding in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
             known[word] = np.array(encoding.ids, "<u4").tobytes()
-    for words in split:
-        yield b"".join(map(known.__getitem__, words))
+    found = [known[word] for word in distinct]
+    lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    starts, at = lengths.cumsum() - lengths, np.asarray(coded.indices)
+    ends = np.append(0, lengths[at].cumsum())
+    ids = np.frombuffer(b"".join(found), "<u4")[np.arange(ends[-1]) + np.repeat(starts[at] - ends[:-1], lengths[at])]
+    return ids, ends[np.asarray(words.offsets)[1:]]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -68,11 +76,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo in range(0, batch.num_rows, 256):
-                part = batch.slice(lo, 256)
+            for lo in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                part = batch.slice(lo, _ROWS_AT_ONCE)
                 rows, starts, pieces = [], [], []
-                for i, ids in enumerate(_token_ids([text or "" for text in part.column("text").to_pylist()], definition.value)):
-                    ids += end
+                every, ends = _token_ids(part.column("text"), definition.value)
+                for i, (begin, stop) in enumerate(zip([0, *ends.tolist()], ends.tolist(), strict=False)):
+                    ids = every[begin:stop].tobytes() + end
                     for start in range(0, len(ids), 4 * capacity):
                         rows.append(i)
                         starts.append(start // 4)

@@ -165,3 +165,16 @@ def test_live_folders_list_like_the_table(spark, scratch):
     assert got == [("archive", "EXTRATO_TEST_72416_20250912_00001"), ("remote", "EXTRATO_TEST_72416_20250912_00001")]
     gate = {r.passes for r in quality.header_gate(listing).collect()}
     assert gate == {True}
+
+
+def test_live_folders_show_empty_files_and_may_be_missing(spark, scratch):
+    import os
+
+    from cardsettle.sources.folders import read_landing
+
+    name = "EXTRATO_TEST_72416_20250912_00002"
+    open(os.path.join(scratch, name), "wb").close()
+    open(os.path.join(scratch, "_ignored"), "wb").close()
+    listing = read_landing(spark, scratch, os.path.join(scratch, "no-such-folder"))
+    assert [(r.file_name, r.folder, r.size_bytes, bytes(r.content)) for r in listing.collect()] == [(name, "remote", 0, b"")]
+    assert [r.passes for r in quality.header_gate(listing).collect()] == [False]

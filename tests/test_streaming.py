@@ -2,12 +2,14 @@
 and a restart from the checkpoint neither loses nor double counts."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from cardsettle.operators import fees, quality
 from cardsettle.plans.warehouse import Warehouse
 from cardsettle.sources.tables import read_table
+from cardsettle.sources.folders import stream_landing
 from cardsettle.streaming import jobs as streams
 from statement_builder import FILES_SCHEMA, detail_line, files_df, statement
 
@@ -64,3 +66,16 @@ def test_load_stream_loads_each_file_once(spark, scratch):
     got = {r.file_name[-5:]: r.status for r in streams.load_stream_status(all_files, wh).collect()}
     assert got == {"00001": "SUCESSO", "00002": "ERRO"}
     assert wh.table("transacoes").count() == 1
+
+
+def test_load_stream_reads_a_landing_folder(spark, scratch):
+    name = "EXTRATO_TEST_72416_20250912_00001"
+    os.makedirs(f"{scratch}/remoto")
+    with open(f"{scratch}/remoto/{name}", "wb") as file:
+        file.write(statement([detail_line()]))
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.create()
+    for _ in range(2):
+        streams.start_load_stream(stream_landing(spark, f"{scratch}/remoto"), wh, f"{scratch}/ck").awaitTermination()
+    assert [r.nome_arquivo for r in wh.table("controle_arquivos").collect()] == [name]
+    assert wh.table("transacoes").count() == 1

@@ -1,11 +1,12 @@
 """Groups of near-identical documents.
 
-A document is the bag of its five-word shingles, weighted by TF-IDF. Improved
-consistent weighted sampling (Ioffe, 2010) draws shingles so that two documents
-draw the same one with a probability equal to their weighted Jaccard
+A document is the set of its five-word shingles, and two are similar as far as
+their sets agree (Jaccard). To find candidates, shingles are weighted by IDF,
+and improved consistent weighted sampling (Ioffe, 2010) draws them so that two
+documents draw the same one with a probability equal to their weighted Jaccard
 similarity. The draws are cut into bands; documents that agree on a band are
-candidates, and a pair links only if its exact similarity reaches the
-threshold. A group is what links connect.
+candidates, and a pair links only if its exact similarity, without weights,
+reaches the threshold. A group is what links connect.
 """
 
 from __future__ import annotations
@@ -24,45 +25,50 @@ from cardsettle.llm.words import FOLDED_WORDS, find_words, mix, span_hashes, tex
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-#: A pair at the threshold is missed with a probability of (1 - 0.8^4)^12, or 0.2 %.
-BANDS, BAND_ROWS = 12, 4
+#: A unique shingle weighs so many times as much as one that all documents have. Edits make
+#: unique shingles, so without a bound the copies of a large group would seem unlike.
+WEIGHT_RATIO = 1.2
+#: A pair at the threshold has a weighted similarity w of 0.8 / (0.8 + 0.2 * WEIGHT_RATIO) = 0.77
+#: at least and is missed with a probability of (1 - w^4)^14, or 0.2 %.
+BANDS, BAND_ROWS = 14, 4
 #: Shingles share this many document counters, so the table of counts has one size for any corpus.
 COUNTERS = 1 << 18
 _DRAWS = 1 << 14
 _ROWS_AT_ONCE = 4096
 
 
-def _shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(row, word hashes, distinct shingles, their counts) of every text with
-    words; a text of fewer than five words is one shingle."""
+def _shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(row, word hashes, distinct shingles) of every text with words; a text of
+    fewer than five words is one shingle."""
     for row, data, offsets in text_blocks(texts):
         words = find_words(data, offsets, FOLDED_WORDS)
         ends = np.minimum(np.arange(len(words.hashes)) + SHINGLE_WORDS, np.repeat(words.offsets[1:], np.diff(words.offsets)))
         every = span_hashes(words.hashes, np.arange(len(words.hashes)), ends)
         for i, (lo, hi) in enumerate(zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist(), strict=True)):
             if hi > lo:
-                distinct, counts = np.unique(every[lo : max(lo + 1, hi - SHINGLE_WORDS + 1)], return_counts=True)
-                yield row + i, words.hashes[lo:hi], distinct, counts
+                yield row + i, words.hashes[lo:hi], np.unique(every[lo : max(lo + 1, hi - SHINGLE_WORDS + 1)])
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(COUNTERS, np.int64)
     for batch in batches:
-        for _, _, distinct, _ in _shingles(batch.column("text")):
+        for _, _, distinct in _shingles(batch.column("text")):
             np.add.at(counts, distinct % np.uint64(COUNTERS), 1)
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "documents"])
 
 
-def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
-    """ln((1 + N) / (1 + n)) + 1 per counter, n being the documents counted
-    above the typical counter: what remains are shingles that many share."""
+def shingle_weights(docs: DataFrame) -> np.ndarray:
+    """ln((1 + N) / (1 + n)) per counter, brought to the range from 1 to
+    ``WEIGHT_RATIO``. n are the documents counted above the typical counter:
+    what remains are shingles that many share."""
     sums = docs.select("text").mapInArrow(_count_documents, "counter long, documents long").groupBy("counter").agg(F.sum("documents").alias("documents")).toArrow()
     counts = np.zeros(COUNTERS)
     counts[np.asarray(sums["counter"])] = np.asarray(sums["documents"])
     typical = np.median(counts)
     shared = np.where(counts > typical + 6 * np.sqrt(typical) + 1, counts - typical, 1.0)
-    return (np.log((1 + max(shared.max(), docs.count())) / (1 + shared)) + 1).astype(np.float32)
+    total = max(shared.max(), docs.count(), 2)
+    return (1 + (WEIGHT_RATIO - 1) * np.log((1 + total) / (1 + shared)) / np.log((1 + total) / 2)).astype(np.float32)
 
 
 class WeightedSampler:
@@ -72,19 +78,16 @@ class WeightedSampler:
     beta), at a place that a hash of both chooses.
     """
 
-    def __init__(self, idf: np.ndarray):
-        self.idf = idf
+    def __init__(self, weights: np.ndarray):
+        self.log_weights = np.log(weights)
         rng = np.random.default_rng(20100101)
         self.r = rng.gamma(2.0, 1.0, _DRAWS).astype(np.float32)
         self.log_c = np.log(rng.gamma(2.0, 1.0, _DRAWS)).astype(np.float32)
         self.beta = rng.random(_DRAWS, np.float32)
         self.factors = rng.integers(1, 1 << 63, BANDS * BAND_ROWS, np.uint64) | np.uint64(1)
 
-    def weights(self, distinct: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return counts * self.idf[distinct % np.uint64(COUNTERS)]
-
-    def band_keys(self, distinct: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        log_weights = np.log(self.weights(distinct, counts)).astype(np.float32)[:, None]
+    def band_keys(self, distinct: np.ndarray) -> np.ndarray:
+        log_weights = self.log_weights[distinct % np.uint64(COUNTERS)][:, None]
         best = np.full(len(self.factors), np.inf, np.float32)
         drawn = np.zeros(len(self.factors), np.uint64)
         draws = np.arange(len(self.factors))
@@ -105,21 +108,19 @@ class WeightedSampler:
         return mix(keys + np.arange(BANDS, dtype=np.uint64))
 
 
-def _similarity(sampler: WeightedSampler, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    _, in_a, in_b = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    weights_a, weights_b = sampler.weights(*a), sampler.weights(*b)
-    common = np.minimum(weights_a[in_a], weights_b[in_b]).sum(dtype=np.float64)
-    return float(common / (weights_a.sum(dtype=np.float64) + weights_b.sum(dtype=np.float64) - common))
+def _similarity(a: np.ndarray, b: np.ndarray) -> float:
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common / (len(a) + len(b) - common)
 
 
-def _link(pairs: DataFrame, docs: DataFrame, sampler) -> DataFrame:
+def _link(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with their exact similarity."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, other = np.zeros(batch.num_rows), _shingles(batch.column("other_text"))
-            for (row, _, *a), (_, _, *b) in zip(_shingles(batch.column("text")), other, strict=True):
-                found[row] = _similarity(sampler.value, a, b)
+            for (row, _, a), (_, _, b) in zip(_shingles(batch.column("text")), other, strict=True):
+                found[row] = _similarity(a, b)
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found)], ["a", "b", "similarity"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -139,24 +140,23 @@ def _undecided_pairs(rooted: DataFrame, docs: DataFrame, sampler, min_similarity
     holds several roots.
 
     With shingles in one order, from rare to frequent, two documents that are
-    similar enough share one of those that come first in both: the rest weighs
-    too little. Documents that only have a frequent passage in common don't.
-    From their first common shingle on, both must also weigh enough for the
+    similar enough share one of those that come first in both: the rest are too
+    few. Documents that only have a frequent passage in common don't. From their
+    first common shingle on, both must also have enough shingles for the
     similarity; copies that differ in too many places of their own don't.
     """
 
     def rare_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found, rests, totals = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0)], [np.zeros(0)]
-            for row, _, distinct, counts in _shingles(batch.column("text")):
-                order = np.lexsort((distinct, -sampler.value.idf[distinct % np.uint64(COUNTERS)]))
-                weights = sampler.value.weights(distinct, counts)[order].astype(np.float64)
-                rest = weights[::-1].cumsum()[::-1]
-                near = rest >= min_similarity * rest[0] * (1 - 1e-6)
+            rows, found, rests, totals = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for row, _, distinct in _shingles(batch.column("text")):
+                order = np.lexsort((distinct, -sampler.value.log_weights[distinct % np.uint64(COUNTERS)]))
+                rest = np.arange(len(distinct), 0, -1)
+                near = rest >= min_similarity * len(distinct) * (1 - 1e-6)
                 rows.append(np.full(near.sum(), row))
                 found.append(distinct[order[near]])
                 rests.append(rest[near])
-                totals.append(np.full(near.sum(), rest[0]))
+                totals.append(np.full(near.sum(), len(distinct)))
             rows = pa.array(np.concatenate(rows))
             columns = [np.concatenate(found).view(np.int64), np.concatenate(rests), np.concatenate(totals)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(rows), batch.column("root").take(rows), *map(pa.array, columns)], ["doc_id", "root", "shingle", "rest", "total"])
@@ -164,7 +164,7 @@ def _undecided_pairs(rooted: DataFrame, docs: DataFrame, sampler, min_similarity
     id_type = docs.schema["doc_id"].dataType.simpleString()
     mixed = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
     open_docs = rooted.join(staged(mixed, "mixed-bands"), "band").select("doc_id", "root").distinct()
-    rare = docs.join(open_docs, "doc_id").select("doc_id", "root", "text").mapInArrow(rare_shingles, f"doc_id {id_type}, root {id_type}, shingle long, rest double, total double")
+    rare = docs.join(open_docs, "doc_id").select("doc_id", "root", "text").mapInArrow(rare_shingles, f"doc_id {id_type}, root {id_type}, shingle long, rest long, total long")
     rare = staged(rare, "rare-shingles")
     # Within the largest root of a shingle nothing is open, so only the others look for partners.
     shared = rare.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.max(F.struct("n", "root")).alias("main"), F.count("*").alias("roots"))
@@ -186,15 +186,15 @@ def near_duplicate_groups(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
     """
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sampler = docs.sparkSession.sparkContext.broadcast(WeightedSampler(inverse_document_frequencies(docs)))
+    sampler = docs.sparkSession.sparkContext.broadcast(WeightedSampler(shingle_weights(docs)))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, digests, keys = [], [], []
-            for row, hashes, distinct, counts in _shingles(batch.column("text")):
+            for row, hashes, distinct in _shingles(batch.column("text")):
                 rows.append(row)
                 digests.append(hashlib.sha256(hashes.tobytes()).digest())
-                keys.append(sampler.value.band_keys(distinct, counts).view(np.int64))
+                keys.append(sampler.value.band_keys(distinct).view(np.int64))
             keys = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * BANDS, np.concatenate(keys) if keys else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(digests, pa.binary()), keys], ["doc_id", "digest", "bands"])
 
@@ -210,7 +210,7 @@ def near_duplicate_groups(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
     leaders = members.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     leaders = staged(leaders.drop("n"), "leaders")
     pairs = members.join(leaders, "band").where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
-    linked = staged(_link(pairs.distinct(), known, sampler).where(F.col("similarity") >= min_similarity).select("a", "b"), "linked")
+    linked = staged(_link(pairs.distinct(), known).where(F.col("similarity") >= min_similarity).select("a", "b"), "linked")
 
     # Members unlike their band's leader may still be like one another. Copies of
     # one original are mostly like the original, which has the most links.
@@ -218,9 +218,9 @@ def near_duplicate_groups(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
     links = linked.select("a").union(linked.select("b")).groupBy("a").agg(F.count("*").alias("n"))
     hubs = rooted.join(links, F.col("doc_id") == F.col("a")).groupBy("band").agg(F.max(F.struct("n", "doc_id", "root")).alias("hub"))
     pairs = rooted.join(staged(hubs, "hubs"), "band").where("root != hub.root").select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b"))
-    linked = staged(linked.union(_link(pairs.distinct(), known, sampler).where(F.col("similarity") >= min_similarity).select("a", "b")), "linked")
+    linked = staged(linked.union(_link(pairs.distinct(), known).where(F.col("similarity") >= min_similarity).select("a", "b")), "linked")
 
     pairs = staged(_undecided_pairs(_rooted(members, linked), known, sampler, min_similarity), "undecided")
-    linked = linked.union(_link(pairs, known, sampler).where(F.col("similarity") >= min_similarity).select("a", "b"))
+    linked = linked.union(_link(pairs, known).where(F.col("similarity") >= min_similarity).select("a", "b"))
     roots = connected_components(linked.union(copies))
     return docs.select("doc_id").distinct().join(roots, F.col("doc_id") == F.col("node"), "left").select("doc_id", F.coalesce("root", "doc_id").alias("group_id"))

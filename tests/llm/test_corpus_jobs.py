@@ -53,6 +53,25 @@ def test_near_duplicates(spark, rows):
     assert got == {i: {1: 0, 2: 0, 10: 9}.get(i, i) for i in range(len(rows))} | {12: got[12]}
 
 
+def test_edited_copies_of_one_text_stay_together(spark):
+    """A third of all rows are copies; some have a line more often than others."""
+    original, rng, texts = sentence(20, 300).split(), np.random.default_rng(21), []
+    for i in range(40):
+        copy = original.copy()
+        for at in rng.choice(300, i % 6 + 1, replace=False):
+            copy[at] = f"edit{i}at{at}"
+        texts += [" ".join(copy + original[:40] * (i % 3)), sentence(100 + i, 50), sentence(200 + i, 50)]
+    sets = [{tuple(words[k : k + 5]) for k in range(len(words) - 4)} for words in map(str.split, texts)]
+    expected = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                old, new = sorted((expected[a], expected[b]), reverse=True)
+                expected = [new if root == old else root for root in expected]
+    got = dict(near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
+    assert [got[i] for i in range(len(texts))] == expected
+
+
 def test_contamination_equals_brute_force(spark, rows):
     items = [(1, sentence(3, 20)), (2, "Two"), (3, None), (4, "..."), (4, sentence(2, 11))]
     fold = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())

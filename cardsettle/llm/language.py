@@ -9,7 +9,7 @@ Phrase counts are normalised to bits per byte, and the lowest wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -151,15 +151,15 @@ def sample_languages(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> d
     return samples
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
+def identify_languages(docs: DataFrame, labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """(doc_id, lang_pred, score) for every row of ``docs`` (doc_id, text).
+    With ``keep``, those columns of the row stand in place of doc_id.
 
     ``lang_pred`` is a language of ``labelled``; it is ``und`` with score 0 for
     texts that are null or have no letter, or if nothing is labelled. ``score``
     is the winner's share when every language counts by its lead in bits.
     Equal counts go to the first language in order of the alphabet.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
     samples = sample_languages(labelled, sample_bytes)
     model = docs.sparkSession.sparkContext.broadcast(train(samples) if samples else None)
 
@@ -179,9 +179,10 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, sample_bytes: int =
                     share = 1 / np.exp2((bits.min(1, keepdims=True) - bits) * _SHARPNESS).sum(1)
                     names = np.where(lettered, np.array(model.value.languages, object)[best], names)
                     scores = np.where(lettered, share, scores)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, n), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(name).slice(row, n) for name in keep), pa.array(names, pa.string()), pa.array(scores)], [*keep, "lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(identify, f"doc_id {id_type}, lang_pred string, score double")
+    schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(identify, schema)
 
 
 def is_held_out(doc_id: Column) -> Column:

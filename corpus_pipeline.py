@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences.
 
 ``STAGES`` are applied in order. Every stage takes (spark, docs, sf_dir) and
-works on all that the one before it kept. All but the last return the columns
-of ``documents``; each result is written before the next stage reads it.
+works on all that the one before it kept. The first gives every row a key of its
+own, by which all others decide, since ids may be missing or repeated. All but
+the last return the columns of ``documents`` and that key; each result is written
+before the next stage reads it.
 """
 
 from __future__ import annotations
@@ -20,35 +22,54 @@ from cardsettle.llm.staging import staged
 from cardsettle.sources.tables import read_table
 
 
+ROW_KEY = "row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row that grows with its id; rows without
+    an id come last. Rows that share an id are spread by their text and by chance,
+    so that no task gets all of them."""
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), F.rand(0))
+    return ordered.withColumn(ROW_KEY, F.monotonically_increasing_id())
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col(ROW_KEY).alias("doc_id"), "text")
+
+
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any text in a language; set ``lang`` where it is missing."""
-    found = identify_languages(docs, docs.where(~is_held_out(F.col("doc_id")))).where(F.col("lang_pred") != UNDETERMINED)
-    kept = docs.join(found.select("doc_id", "lang_pred"), "doc_id")
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    keyed = with_row_keys(docs)
+    found = identify_languages(keyed, docs.where(~is_held_out(F.col("doc_id"))), keep=keyed.columns)
+    return found.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.coalesce("lang", "lang_pred")).select(keyed.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group."""
-    first = near_duplicate_groups(docs).where("doc_id = group_id").select("doc_id")
-    return docs.join(first, "doc_id").select(docs.columns)
+    """Keep the document with the smallest key of each group."""
+    first = near_duplicate_groups(_by_key(docs)).where("doc_id = group_id").select(F.col("doc_id").alias(ROW_KEY))
+    return docs.join(first, ROW_KEY).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages that an earlier document has; drop documents of which nothing is left."""
-    cut = remove_repeats(docs).where("n_removed < n_words").select("doc_id", F.col("text").alias("kept"))
-    kept = docs.join(cut, "doc_id").withColumn("text", F.col("kept")).withColumn("n_chars", F.char_length("kept").cast(docs.schema["n_chars"].dataType))
+    cut = remove_repeats(_by_key(docs)).where("n_removed < n_words").select(F.col("doc_id").alias(ROW_KEY), F.col("text").alias("kept"))
+    kept = docs.join(cut, ROW_KEY).withColumn("text", F.col("kept")).withColumn("n_chars", F.char_length("kept").cast(docs.schema["n_chars"].dataType))
     return kept.select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
-    clean = find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit = 0").select("doc_id")
-    return docs.join(clean, "doc_id").select(docs.columns)
+    clean = find_contamination(_by_key(docs), read_table(spark, sf_dir, "benchmark")).where("n_hit = 0").select(F.col("doc_id").alias(ROW_KEY))
+    return docs.join(clean, ROW_KEY).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents with their places in the training sequences."""
-    return pack(staged(token_pieces(docs, default_tokenizer()), "pieces"))
+    both = F.struct(F.col(ROW_KEY).alias("key"), F.col("doc_id").alias("id"))
+    pieces = token_pieces(docs.select(both.alias("doc_id"), "text"), default_tokenizer())
+    pieces = pieces.select(F.col("doc_id.key").alias("doc_id"), F.col("doc_id.id").alias("id"), *pieces.columns[1:])
+    packed = pack(staged(pieces, "pieces"))
+    return packed.select(F.col("id").alias("doc_id"), *packed.columns[2:], F.col("doc_id").alias(ROW_KEY))
 
 
 STAGES = [

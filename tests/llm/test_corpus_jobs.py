@@ -5,7 +5,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
+import corpus_pipeline
 from cardsettle.llm import neighbours
 from cardsettle.llm.chat import escape, format_conversations, read_turns, unescape
 from cardsettle.llm.contamination import find_contamination
@@ -170,6 +174,33 @@ def test_language_and_quality(spark, rows):
     assert isotonic(np.array([1.0, 0.0, 2.0]), np.array([1.0, 1.0, 2.0])).tolist() == [0.5, 0.5, 1.0]
 
 
+@pytest.fixture()
+def made_up_corpus(spark, scratch, monkeypatch):
+    """Writes documents (doc_id, text, lang) for the pipeline; the tokenizer knows no word."""
+    tokenizer = Tokenizer(WordLevel({"?": 0}, "?"))
+    tokenizer.pre_tokenizer = WhitespaceSplit()
+    tokenizer.save(f"{scratch}/tokenizer.json")
+    monkeypatch.setattr(corpus_pipeline, "default_tokenizer", lambda: f"{scratch}/tokenizer.json")
+    spark.createDataFrame([(1, sentence(99, 20))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+
+    def write(rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        docs.selectExpr("*", "'made up' AS source", "char_length(text) AS n_chars").write.parquet(f"{scratch}/documents.parquet")
+        return scratch
+
+    return write
+
+
+def test_pipeline_keeps_rows_with_missing_and_repeated_ids(spark, made_up_corpus):
+    texts = [sentence(50 + i, 30 + i) for i in range(7)]
+    ids = [1, 2, 2, 3, 3, None, None]
+    rows = [(i, text, "en") for i, text in zip(ids, texts, strict=True)]
+    copies = [rows[1], rows[1], (None, texts[0], "en"), (None, texts[5], "en"), (2, f"{sentence(80, 9)} {sentence(99, 20)}", "en"), (None, "12 !?", "en")]
+    packed = corpus_pipeline.run(spark, made_up_corpus(rows + copies)).collect()
+    assert sorted((row.length, row.doc_id) for row in packed) == [(31 + i, doc_id) for i, doc_id in enumerate(ids)]
+    assert len({row.row_key for row in packed}) == len(rows)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")

@@ -38,10 +38,12 @@ def _by_key(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a language; set ``lang`` where it is missing."""
+    """Drop documents without a letter; set ``lang`` where it is missing. It stays
+    so if no document has a label to learn from."""
     keyed = with_row_keys(docs)
     found = identify_languages(keyed, docs.where(~is_held_out(F.col("doc_id"))), keep=keyed.columns)
-    return found.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.coalesce("lang", "lang_pred")).select(keyed.columns)
+    known = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred"))
+    return found.where(known.isNotNull() | F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", known)).select(keyed.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

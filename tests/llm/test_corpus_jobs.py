@@ -201,6 +201,12 @@ def test_pipeline_keeps_rows_with_missing_and_repeated_ids(spark, made_up_corpus
     assert len({row.row_key for row in packed}) == len(rows)
 
 
+def test_documents_without_any_label_are_kept(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "été", None), (3, "12 !?", None), (4, None, None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "").collect()
+    assert [(row.doc_id, row.lang) for row in kept] == [(1, None), (2, None)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")

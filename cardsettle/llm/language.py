@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from cardsettle.llm.words import text_blocks
 
 UNDETERMINED = "und"
-#: Labelled text per language; whole documents, up to this many bytes.
+#: Labelled text per language, and the characters that a document gives at a time.
 SAMPLE_BYTES = 40_000
-_SAMPLE_DOCUMENTS = 60
+SAMPLE_STRETCH = 1_000
 #: Texts are parsed in stretches of so many bytes, all stretches of a block at once.
 _STRETCH = 256
 #: How much a lead of one bit per byte counts in the score.
@@ -136,18 +136,26 @@ def train(samples: dict[str, bytes]) -> LanguageModel:
 
 
 def sample_languages(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> dict[str, bytes]:
-    """Some ``sample_bytes`` of whole texts for each language of ``labelled``
-    (doc_id, text, lang), which come in the order of a hash of their ids."""
+    """Some ``sample_bytes`` of text for each language of ``labelled`` (doc_id,
+    text, lang), or all there is.
+
+    Documents come in the order of a hash of their ids and give a stretch each.
+    Only if that isn't enough do they give another one, from elsewhere in the text.
+    """
     usable = labelled.where("lang is not null and doc_id is not null").where(F.col("text").rlike("[^\\x00-@\\[-`{-\\x7f]"))
-    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
-    chosen = usable.select("lang", "doc_id", F.xxhash64("doc_id").alias("hash"), F.octet_length("text").alias("bytes"))
-    chosen = chosen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= _SAMPLE_DOCUMENTS)
-    chosen = chosen.withColumn("before", F.sum("bytes").over(order) - F.col("bytes")).where(F.col("before") < sample_bytes)
-    ids = F.broadcast(chosen.select("doc_id").distinct())
-    texts = labelled.join(ids, "doc_id").select("lang", "text").where("lang is not null and text is not null")
+    usable = usable.select("lang", "doc_id", "text", F.xxhash64("doc_id").alias("hash"), F.char_length("text").alias("chars"))
+    # Hashes below a bound leave several times the text that is needed, however many documents there are.
+    first = usable.groupBy("lang").agg(F.sum(F.least("chars", F.lit(SAMPLE_STRETCH))).alias("first"))
+    some = usable.join(F.broadcast(first), "lang").where(F.pmod("hash", F.lit(1 << 30)) * F.col("first") <= F.lit(4.0 * sample_bytes * (1 << 30)))
+    some = some.withColumn("n", F.least(F.ceil(F.col("chars") / SAMPLE_STRETCH), F.lit(-(-sample_bytes // SAMPLE_STRETCH))).cast("int"))
+    some = some.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    place = F.floor(F.pmod(F.col("turn") + F.col("hash") % F.col("n"), F.col("n")) * F.col("chars") / F.col("n")).cast("int")
+    some = some.select("lang", "turn", "hash", "doc_id", F.substring("text", place + 1, F.lit(SAMPLE_STRETCH)).alias("text"))
+    order = Window.partitionBy("lang").orderBy("turn", "hash", "doc_id", "text")
+    chosen = some.withColumn("before", F.sum(F.octet_length("text")).over(order) - F.octet_length("text")).where(F.col("before") < sample_bytes)
     samples: dict[str, bytes] = {}
-    for lang, text in sorted(texts.collect()):
-        samples[lang] = samples.get(lang, b"") + text.encode()[: 2 * sample_bytes] + b"\n"
+    for lang, _, text in sorted(chosen.select("lang", "before", "text").collect()):
+        samples[lang] = samples.get(lang, b"") + text.encode() + b"\n"
     return samples
 
 

@@ -13,7 +13,7 @@ import corpus_pipeline
 from cardsettle.llm import neighbours
 from cardsettle.llm.chat import escape, format_conversations, read_turns, unescape
 from cardsettle.llm.contamination import find_contamination
-from cardsettle.llm.language import identify_languages
+from cardsettle.llm.language import identify_languages, sample_languages
 from cardsettle.llm.licenses import evaluate, scan_text
 from cardsettle.llm.near_duplicates import near_duplicate_groups
 from cardsettle.llm.packing import pack, plan_sequences
@@ -207,6 +207,15 @@ def test_documents_without_any_label_are_kept(spark):
     assert [(row.doc_id, row.lang) for row in kept] == [(1, None), (2, None)]
 
 
+def test_language_samples_come_from_many_documents(spark):
+    short = [(i, f"short{i}x", "a") for i in range(500)]
+    long = [(i, f"long{i}x " * 20_000, "b") for i in range(80)]
+    samples = sample_languages(spark.createDataFrame([*short, *long, (900, "one " * 9_000, "c")], "doc_id long, text string, lang string"))
+    assert len(set(samples["a"].split())) == 500
+    assert len(set(re.findall(rb"long\d+x", samples["b"]))) >= 39
+    assert all(len(samples[lang]) < 42_000 for lang in samples) and len(samples["c"]) >= 36_000
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")

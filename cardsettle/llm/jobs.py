@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cardsettle.llm.chat import format_conversations, read_turns, unescape
 from cardsettle.llm.contamination import find_contamination
+from cardsettle.llm.conversation_trie import conversation_paths, prefix_nodes
 from cardsettle.llm.language import identify_languages, is_held_out
 from cardsettle.llm.licenses import scan_licenses
 from cardsettle.llm.near_duplicates import near_duplicate_groups
@@ -126,3 +127,39 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def _digests_of_ids(members: DataFrame) -> DataFrame:
+    """(node, ends_sha256): a digest of the comma-joined ids of each node, in
+    ascending order. Ids are joined by ranges first and then hashed one range
+    after the other, so a node may have any number of them."""
+
+    def hash_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node, digest = None, None
+        for batch in batches:
+            found = []
+            for other, ids in zip(batch.column("node").to_pylist(), batch.column("ids").to_pylist(), strict=True):
+                if other == node:
+                    digest.update(b",")
+                else:
+                    found.append((node, digest))
+                    node, digest = other, hashlib.sha256()
+                digest.update(ids.encode())
+            yield result(found)
+        yield result([(node, digest)])
+
+    def result(found: list) -> pa.RecordBatch:
+        found = [(node, digest.hexdigest()) for node, digest in found if digest]
+        return pa.RecordBatch.from_arrays([pa.array([node for node, _ in found], pa.binary()), pa.array([digest for _, digest in found], pa.string())], ["node", "ends_sha256"])
+
+    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
+    ranges = members.groupBy("node", F.floor(F.col("conv_id") / 65536).alias("range")).agg(ids.alias("ids"))
+    return ranges.repartition("node").sortWithinPartitions("node", "range").select("node", "ids").mapInArrow(hash_in_turn, "node binary, ends_sha256 string")
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The trie of all conversations, with a digest of those that end at each node."""
+    paths = staged(conversation_paths(turns, conversations), "paths")
+    ends = _digests_of_ids(paths.select(F.substring("path", -16, 16).alias("node"), "conv_id"))
+    nodes = prefix_nodes(paths).join(ends, "node", "left").withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+    return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")

@@ -22,6 +22,7 @@ from cardsettle.llm.language import identify_languages, is_held_out
 from cardsettle.llm.licenses import scan_licenses
 from cardsettle.llm.near_duplicates import near_duplicate_groups
 from cardsettle.llm.neighbours import nearest_neighbours
+from cardsettle.llm.overlap_groups import overlap_groups
 from cardsettle.llm.packing import pack, token_pieces
 from cardsettle.llm.quality import score_quality
 from cardsettle.llm.repeats import remove_repeats
@@ -123,6 +124,11 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the smallest id of those that share nearly all its shingles."""
+    return overlap_groups(read_table(spark, tables_dir, "documents"))
+
+
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth."""
     vectors = read_table(spark, tables_dir, "embeddings")

@@ -36,12 +36,13 @@ MIN_PERCENT = 90
 #: Words are what stands between ASCII white space, compared without case of A-Z.
 WORDS = byte_codes({32, *range(9, 14)}, True)
 #: A point has the size of the set, its shingles grouped by their first word, which tell
-#: languages and topics apart, and by all their words, which tell edited copies apart.
-FIRST_WORD_GROUPS, SHINGLE_GROUPS = 8, 64
-_BOX, _POINT = 1 + FIRST_WORD_GROUPS, 1 + FIRST_WORD_GROUPS + SHINGLE_GROUPS
-#: Points of a page, and entries of a node above.
-PAGE_POINTS, NODE_ENTRIES = 1 << 14, 1 << 10
-_ROWS_AT_ONCE, _COLUMNS_AT_ONCE, _PAIRS_AT_ONCE = 128, 1 << 12, 1 << 16
+#: languages and topics apart, and by all their words, which tell edited copies apart. Of
+#: the latter groups, a power of two, there are more for larger sets, one for 8 shingles or so.
+FIRST_WORD_GROUPS, MIN_SHINGLE_GROUPS, GROUP_SHINGLES = 8, 64, 8
+_BOX = 1 + FIRST_WORD_GROUPS
+#: Size of a page of points, and of a node above.
+PAGE_BYTES, NODE_BYTES = 1 << 22, 1 << 15
+_ROWS_AT_ONCE, _COLUMNS_AT_ONCE, _COUNTS_AT_ONCE = 128, 1 << 12, 1 << 22
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -62,43 +63,43 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, digests, points, places = [0] * batch.num_rows, *([None] * batch.num_rows for _ in range(3))
         for row, distinct, first_words in shingle_sets(batch.column("text")):
             by_word = np.bincount((mix(first_words) % np.uint64(FIRST_WORD_GROUPS)).astype(np.int64), minlength=FIRST_WORD_GROUPS)
-            by_shingle = np.bincount((distinct % np.uint64(SHINGLE_GROUPS)).astype(np.int64), minlength=SHINGLE_GROUPS)
+            groups = max(MIN_SHINGLE_GROUPS, 1 << (len(distinct) // GROUP_SHINGLES).bit_length())
+            by_shingle = np.bincount((distinct % np.uint64(groups)).astype(np.int64), minlength=groups)
             sizes[row] = len(distinct)
             digests[row] = hashlib.blake2b(distinct.tobytes(), digest_size=16).digest()
             points[row] = np.concatenate([[len(distinct)], by_word, by_shingle]).astype(np.uint32).tobytes()
-            places[row] = [int(8 * np.log(len(distinct))), *(16 * by_word // len(distinct)).tolist()]
+            places[row] = [groups, int(8 * np.log(len(distinct))), *(16 * by_word // len(distinct)).tolist()]
         columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(points, pa.binary()), pa.array(places, pa.list_(pa.int32()))]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "digest", "point", "place"])
 
 
 def _packed(entries: DataFrame, capacity: int) -> DataFrame:
-    """Entries (id, low, high, root) in their order, as nodes of up to ``capacity``.
+    """Entries (id, low, high, root) in their order, as nodes of up to ``capacity`` bytes.
 
     low and high are the corners of an entry's box; points have only ``low``. A node
     has the entries' ids and roots, their corners as matrices, and its own box."""
+    kind = entries.schema["id"].dataType
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            held.append(batch)
-            size += batch.num_rows
-            while size >= capacity:
-                table = pa.Table.from_batches(held)
-                yield node(table[:capacity])
-                held, size = table[capacity:].to_batches(), size - capacity
-        if size:
-            yield node(pa.Table.from_batches(held))
-
-    def node(entries: pa.Table) -> pa.RecordBatch:
-        lows = np.frombuffer(b"".join(entries["low"].to_pylist()), np.uint32).reshape(len(entries), -1)
-        highs = np.frombuffer(b"".join(entries["high"].drop_null().to_pylist()), np.uint32).reshape(-1, _BOX)
-        low, high = lows[:, :_BOX].min(0), (highs if len(highs) else lows)[:, :_BOX].max(0)
-        corners = [pa.array([corner.tobytes()], pa.binary()) for corner in (lows, highs, low, high)]
-        lists = [pa.array([entries[name].to_pylist()], pa.list_(entries[name].type)) for name in ("id", "root")]
+            for row in batch.to_pylist():
+                if held and (size + len(row["low"]) > capacity or len(row["low"]) != len(held[0]["low"])):
+                    yield node(held, batch.schema)
+                    held, size = [], 0
+                held.append(row)
+                size += len(row["low"])
+        if held:
+            yield node(held, batch.schema)
+
+    def node(held: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+        lows, highs = (np.frombuffer(b"".join(row[name] or b"" for row in held), np.uint32) for name in ("low", "high"))
+        low, every = lows.reshape(len(held), -1)[:, :_BOX].min(0), highs if len(highs) else lows
+        corners = [pa.array([corner.tobytes()], pa.binary()) for corner in (lows, highs, low, every.reshape(len(held), -1)[:, :_BOX].max(0))]
+        lists = [pa.array([[row[name] for row in held]], pa.list_(schema.field(name).type)) for name in ("id", "root")]
         return pa.RecordBatch.from_arrays([*lists, *corners], ["ids", "roots", "lows", "highs", "low", "high"])
 
-    id_type = entries.schema["id"].dataType.simpleString()
-    nodes = entries.select("id", "root", "low", "high").mapInArrow(pack, f"ids array<{id_type}>, roots array<long>, lows binary, highs binary, low binary, high binary")
+    nodes = entries.select("id", "root", "low", "high").mapInArrow(pack, f"ids array<{kind.simpleString()}>, roots array<long>, lows binary, highs binary, low binary, high binary")
     return staged(nodes.select(F.monotonically_increasing_id().alias("node"), "*"), "tree-nodes")
 
 
@@ -123,26 +124,31 @@ def _shared(a: np.ndarray, b: np.ndarray, least: np.ndarray) -> np.ndarray:
     return total >= least
 
 
+def _fold(counts: np.ndarray, groups: int) -> np.ndarray:
+    """The same counts in fewer groups."""
+    return counts.reshape(len(counts), -1, groups).sum(1)
+
+
 def point_pairs(a: np.ndarray, b: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows of ``a`` and ``b`` whose points can link, some rows of ``a`` at a time."""
     order_a, order_b = np.argsort(a[:, 0], kind="stable"), np.argsort(b[:, 0], kind="stable")
-    kind = np.uint16 if max(a[:, 0].max(), b[:, 0].max()) < 1 << 16 else np.uint32
-    a, b = a[order_a].astype(kind), b[order_b].astype(kind)
-    sizes_a, sizes_b = a[:, 0].astype(np.int64), b[:, 0].astype(np.int64)
+    sizes_a, sizes_b = a[order_a, 0].astype(np.int64), b[order_b, 0].astype(np.int64)
+    kind, groups = np.uint16 if max(sizes_a[-1], sizes_b[-1]) < 1 << 16 else np.uint32, min(a.shape[1], b.shape[1]) - _BOX
+    (words_a, a), (words_b, b) = ((x[order, 1:_BOX].astype(kind), _fold(x[order, _BOX:], groups).astype(kind)) for x, order in ((a, order_a), (b, order_b)))
     for lo in range(0, len(a), _ROWS_AT_ONCE):
-        some, sizes = a[lo : lo + _ROWS_AT_ONCE], sizes_a[lo : lo + _ROWS_AT_ONCE]
+        sizes = sizes_a[lo : lo + _ROWS_AT_ONCE]
         begin, end = np.searchsorted(100 * sizes_b, percent * sizes[0]), np.searchsorted(percent * sizes_b, 100 * sizes[-1], "right")
         rows, columns = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for left in range(begin, end, _COLUMNS_AT_ONCE):
             right = min(left + _COLUMNS_AT_ONCE, end)
             least = -(-percent * (sizes[:, None] + sizes_b[None, left:right]) // (100 + percent))
-            i, j = np.nonzero(_shared(some[:, 1:_BOX], b[left:right, 1:_BOX], least))
-            for k in range(0, len(i), _PAIRS_AT_ONCE):
-                x, y = i[k : k + _PAIRS_AT_ONCE], j[k : k + _PAIRS_AT_ONCE]
-                enough = np.minimum(some[x, _BOX:], b[left + y, _BOX:]).sum(1, dtype=np.int64) >= least[x, y]
-                rows.append(x[enough])
+            i, j = np.nonzero(_shared(words_a[lo : lo + _ROWS_AT_ONCE], words_b[left:right], least))
+            for k in range(0, len(i), step := max(1, _COUNTS_AT_ONCE // groups)):
+                x, y = i[k : k + step], j[k : k + step]
+                enough = np.minimum(a[lo + x], b[left + y]).sum(1, dtype=np.int64) >= least[x, y]
+                rows.append(x[enough] + lo)
                 columns.append(y[enough] + left)
-        yield order_a[lo + np.concatenate(rows)], order_b[np.concatenate(columns)]
+        yield order_a[np.concatenate(rows)], order_b[np.concatenate(columns)]
 
 
 def most_central(i: np.ndarray, j: np.ndarray, done: np.ndarray) -> np.ndarray:
@@ -165,8 +171,9 @@ def _with_nodes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs
 
 
-def _matrix(batch: pa.RecordBatch, name: str, row: int, width: int) -> np.ndarray:
-    return np.frombuffer(batch.column(name)[row].as_py(), np.uint32).reshape(-1, width)
+def _matrix(batch: pa.RecordBatch, name: str, side: str, row: int) -> np.ndarray:
+    entries = len(batch.column(f"ids_{side}")[row].values)
+    return np.frombuffer(batch.column(f"{name}_{side}")[row].as_py(), np.uint32).reshape(entries, -1)
 
 
 def _entry_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -175,7 +182,7 @@ def _entry_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                boxes_a, boxes_b = ((_matrix(batch, f"lows_{side}", row, _BOX), _matrix(batch, f"highs_{side}", row, _BOX)) for side in "ab")
+                boxes_a, boxes_b = ((_matrix(batch, "lows", side, row), _matrix(batch, "highs", side, row)) for side in "ab")
                 near = _box_pairs(boxes_a, boxes_b, percent)
                 if batch.column("a")[row] == batch.column("b")[row]:
                     near = np.triu(near)
@@ -191,7 +198,7 @@ def _linkable_pairs(pairs: DataFrame, pages: DataFrame, percent: int, central_on
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                points_a, points_b = (_matrix(batch, f"lows_{side}", row, _POINT) for side in "ab")
+                points_a, points_b = (_matrix(batch, "lows", side, row) for side in "ab")
                 roots_a, roots_b = (np.asarray(batch.column(f"roots_{side}")[row].values) for side in "ab")
                 ids_a, ids_b = (batch.column(f"ids_{side}")[row].values for side in "ab")
                 one_page = batch.column("a")[row] == batch.column("b")[row]
@@ -214,10 +221,10 @@ def candidate_pairs(points: DataFrame, percent: int, central_only: bool) -> Data
     """Pairs (a, b) among ``points`` (doc_id, point, place, root) that can link and have
     different roots; with ``central_only`` at least one for every point that has any."""
     ordered = points.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")
-    levels = [_packed(ordered.select(F.col("doc_id").alias("id"), "root", F.col("point").alias("low"), F.lit(None).cast("binary").alias("high")), PAGE_POINTS)]
+    levels = [_packed(ordered.select(F.col("doc_id").alias("id"), "root", F.col("point").alias("low"), F.lit(None).cast("binary").alias("high")), PAGE_BYTES)]
     while len(levels) == 1 or levels[-1].count() > 1:
         below = levels[-1].select(F.col("node").alias("id"), F.lit(0).cast("long").alias("root"), "low", "high")
-        levels.append(_packed(below.coalesce(1).sortWithinPartitions("id"), NODE_ENTRIES))
+        levels.append(_packed(below.coalesce(1).sortWithinPartitions("id"), NODE_BYTES))
     pairs = levels[-1].select(F.col("node").alias("a"), F.col("node").alias("b"))
     for nodes in reversed(levels[1:]):
         pairs = staged(_entry_pairs(pairs, nodes, percent), "node-pairs")
@@ -260,13 +267,12 @@ def overlap_groups(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     copies = known.select("digest", "doc_id").join(firsts, "digest").select("a", F.col("doc_id").alias("b")).where("a != b")
     single = known.join(firsts, (known.digest == firsts.digest) & (known.doc_id == firsts.a)).select("doc_id", "point", "place").distinct()
 
-    texts = docs.where("doc_id is not null")
     single = single.withColumn("root", F.xxhash64("doc_id"))
     central = candidate_pairs(single, percent, central_only=True)
+    # Only documents that had a candidate can have more, so no other texts are read again.
+    tried = staged(central.select(F.col("a").alias("doc_id")).union(central.select("b")).distinct(), "tried")
+    texts = staged(docs.join(tried, "doc_id"), "texts")
     linked = staged(linked_pairs(central, texts, percent), "linked")
-
-    # Only points that had a candidate can have more.
-    tried = central.select(F.col("a").alias("doc_id")).union(central.select("b")).distinct()
     roots = tried.join(connected_components(linked), F.col("doc_id") == F.col("node"), "left").select("doc_id", F.xxhash64(F.coalesce("root", "doc_id")).alias("root"))
     rest = candidate_pairs(single.drop("root").join(roots, "doc_id"), percent, central_only=False).join(central, ["a", "b"], "left_anti")
     roots = connected_components(linked.union(linked_pairs(rest, texts, percent)).union(copies))

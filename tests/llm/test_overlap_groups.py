@@ -48,8 +48,8 @@ def test_groups_equal_brute_force(spark, rows):
 
 
 def test_groups_over_many_pages_and_levels(spark, rows, monkeypatch):
-    monkeypatch.setattr(og, "PAGE_POINTS", 9)
-    monkeypatch.setattr(og, "NODE_ENTRIES", 4)
+    monkeypatch.setattr(og, "PAGE_BYTES", 3000)
+    monkeypatch.setattr(og, "NODE_BYTES", 150)
     got = og.overlap_groups(spark.createDataFrame(rows, DOCS)).collect()
     assert sorted(map(tuple, got), key=str) == brute_force(rows)
 
@@ -57,16 +57,18 @@ def test_groups_over_many_pages_and_levels(spark, rows, monkeypatch):
 def test_bounds_never_lose_a_pair(monkeypatch):
     monkeypatch.setattr(og, "_ROWS_AT_ONCE", 5)
     monkeypatch.setattr(og, "_COLUMNS_AT_ONCE", 7)
-    monkeypatch.setattr(og, "_PAIRS_AT_ONCE", 3)
+    monkeypatch.setattr(og, "_COUNTS_AT_ONCE", 200)
     rng = np.random.default_rng(4)
     groups = rng.integers(0, 3, (60, og.FIRST_WORD_GROUPS))
-    fine = np.stack([np.bincount(rng.integers(0, og.SHINGLE_GROUPS, row.sum()), minlength=og.SHINGLE_GROUPS) for row in groups])
+    fine = np.stack([np.bincount(rng.integers(0, 64, row.sum()), minlength=64) for row in groups])
     fine[30:] = fine[:30]
     groups[30:] = groups[:30]
     points = np.concatenate([groups.sum(1)[:, None], groups, fine], 1).astype(np.uint32)
     got = {(i, j) for some in og.point_pairs(points, points[::-1], 80) for i, j in zip(*some, strict=True)}
     shared = lambda a, b: min(np.minimum(a[1:9], b[1:9]).sum(), np.minimum(a[9:], b[9:]).sum())
     assert got == {(i, j) for i, a in enumerate(points) for j, b in enumerate(points[::-1]) if 180 * shared(a, b) >= 80 * (a[0] + b[0])}
+    wide = np.concatenate([points[:, :9], fine // 2, fine - fine // 2], 1).astype(np.uint32)
+    assert got == {(i, j) for some in og.point_pairs(wide, points[::-1], 80) for i, j in zip(*some, strict=True)}
     boxes = og._box_pairs((points, points), (points[::-1], points[::-1]), 80)
     assert all(boxes[i, j] for i, j in got)
 

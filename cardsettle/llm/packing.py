@@ -26,7 +26,7 @@ from cardsettle.llm.staging import staged
 
 CAPACITY = 4096
 END_ID = 1
-_CACHED_WORDS = 1 << 20
+_CACHED_WORDS = 1 << 19
 _ROWS_AT_ONCE = 1024
 #: Pieces of one length are numbered in so many parts at least, and in parts of about so many pieces.
 _PARTS, _PART_PIECES = 64, 1_000_000

@@ -35,10 +35,10 @@ _CHOICES = list(combinations(range(_GROUPS), _EQUAL_GROUPS))
 #: Words that agree on three groups are compared in parts of about so many words.
 PART_WORDS = 1 << 13
 #: Rows of a block on average, and of the pieces that are multiplied at once.
-_BLOCK_ROWS, _ROWS_AT_ONCE, _COLUMNS_AT_ONCE = 1 << 16, 512, 1 << 12
+_BLOCK_ROWS, _ROWS_AT_ONCE, _COLUMNS_AT_ONCE = 1 << 15, 256, 1 << 12
 _COLUMNS = 256
 _PIECE_BYTES = 1 << 20
-_KEPT_WORDS = 1 << 19
+_KEPT_WORDS = 1 << 17
 
 
 def text_pieces(text: bytes) -> Iterator[bytes]:
@@ -91,6 +91,12 @@ class LetterCounts:
         values, starts = mix(self.letters.astype(np.uint64) + np.uint64(1 << 32)), self.lengths.cumsum() - self.lengths
         return np.stack([np.add.reduceat(np.where(group == g, values, np.uint64(0)), starts) for g in range(_GROUPS)], 1)
 
+    def ends(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first two letters of every word, and the last two, as one number each."""
+        pairs = self.letters.astype(np.uint64) << np.uint64(32) | np.append(self.letters[1:], self.letters[:1])
+        last = self.lengths.cumsum()
+        return pairs[last - self.lengths], pairs[last - 2]
+
     def matrix(self) -> np.ndarray:
         """One row of counts per word. Letters share columns only if there are too many."""
         known, column = np.unique(self.letters, return_inverse=True)
@@ -132,7 +138,7 @@ def _compare_block(table: pa.Table) -> pa.Table:
     keys = np.stack([table["agreement"].to_numpy(), table["first_part"].to_numpy(), table["second_part"].to_numpy()], 1)
     order = np.lexsort((counts.lengths, *keys.T))
     matrix, groups, lengths, keys = counts.matrix()[order], counts.group_names()[order], counts.lengths[order], keys[order]
-    part = table["part"].to_numpy()[order]
+    part, (heads, tails) = table["part"].to_numpy()[order], (ends[order] for ends in counts.ends())
     squares = (matrix**2).sum(1)
     new_key = np.append(True, (keys[1:] != keys[:-1]).any(1))
     number = new_key.cumsum()
@@ -147,7 +153,9 @@ def _compare_block(table: pa.Table) -> pa.Table:
             distances = squares[lo:hi, None] + squares[left:right] - 2 * (matrix[lo:hi] @ matrix[left:right].T)
             a, b = np.nonzero(distances <= 2)
             a, b = a + lo, b + left
-            found.append(np.stack([a, b])[:, (a < b) & (b < ends[a]) & (number[a] == number[b])])
+            # From four letters on, one edit leaves two letters at one end as they are.
+            like = (heads[a] == heads[b]) | (tails[a] == tails[b]) | (lengths[a] < 4)
+            found.append(np.stack([a, b])[:, like & (a < b) & (b < ends[a]) & (number[a] == number[b])])
     a, b = np.concatenate(found, 1)
     # A pair that agrees on more groups counts in the first choice only; words of one part meet when it is compared with itself.
     equal = groups[a] == groups[b]

@@ -11,7 +11,7 @@ from __future__ import annotations
 import gc
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cardsettle.session import new_work_dir
 
@@ -19,6 +19,16 @@ from cardsettle.session import new_work_dir
 _folders: WeakKeyDictionary[DataFrame, object] = WeakKeyDictionary()
 
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in batches of 4 MB, unless the session has a
+    limit of its own. Without one, only the number of rows is limited."""
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, 4 << 20)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder of its own and read back.
 
@@ -27,6 +37,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     any more, so both garbage collectors are asked to look now.
     """
     spark = df.sparkSession
+    bound_arrow_batches(spark)
     folder = new_work_dir(spark, name)
     df.write.parquet(folder)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)

@@ -29,10 +29,16 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Each vector times a power of two, which changes no cosine, so that squares neither overflow nor vanish."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(-1, keepdims=True))[1])
+
+
 class SortedLines:
     """The vectors of one block, sorted along each random line."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        vectors = scaled(vectors)
         self.ids, self.vectors = ids, vectors
         self.lengths = np.sqrt((vectors * vectors).sum(1))
         self.units = (vectors / self.lengths[:, None]).astype(np.float32)
@@ -47,6 +53,7 @@ class SortedLines:
 
     def nearest(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids, cosines) of the k nearest but ``own``, nearest first, equal ones by id."""
+        query = scaled(query)
         length = np.sqrt((query * query).sum())
         unit = (query / length).astype(np.float32)
         centre = (query / length) @ self.lines

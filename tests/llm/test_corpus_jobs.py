@@ -120,6 +120,14 @@ def test_neighbours_over_several_blocks_and_partitions(spark, monkeypatch):
     assert same >= 0.9 * 30
 
 
+def test_neighbours_of_very_large_and_small_vectors(spark):
+    vectors = [[x * power for x in (1.0, 2.0, 3.0)] for power in (1, 2.0**700, 2.0**-700)] + [[3e-300, 0.0, 0.0], [1e300, 0.0, 1.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, table, k=2).orderBy("query_id", "rank").collect()
+    assert [row.vec_id for row in got] == [1, 2, 0, 2, 0, 1, 4, 0, 3, 0]
+    assert [round(row.score, 9) for row in got] == [1.0] * 7 + [round(14**-0.5, 9), 1.0, round(14**-0.5, 9)]
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow"), (None, "/", "block")], "host string, path string, verdict string")
     urls = {"http://A.example.NET/en/1": "example.net/en/", "http://example.net/de?x": "net/", "http://example.net": None, "https://b.org/fr/#t": "org/fr/", "http://notnet/": None, "no scheme": None, None: None}
@@ -185,7 +193,8 @@ def made_up_corpus(spark, scratch, monkeypatch):
 
     def write(rows):
         docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-        docs.selectExpr("*", "'made up' AS source", "char_length(text) AS n_chars").write.parquet(f"{scratch}/documents.parquet")
+        clashing = [f"'extra' AS {name}" for name in ("score", "kept", "lang_pred", "a", "b", "root", "group_id")]
+        docs.selectExpr("*", "'made up' AS source", "char_length(text) AS n_chars", *clashing).write.parquet(f"{scratch}/documents.parquet")
         return scratch
 
     return write

@@ -18,7 +18,7 @@ from cardsettle.llm.language import UNDETERMINED, identify_languages, is_held_ou
 from cardsettle.llm.near_duplicates import near_duplicate_groups
 from cardsettle.llm.packing import pack, token_pieces
 from cardsettle.llm.repeats import remove_repeats
-from cardsettle.llm.staging import staged
+from cardsettle.llm.staging import bound_arrow_batches, staged
 from cardsettle.sources.tables import read_table
 
 
@@ -27,8 +27,8 @@ ROW_KEY = "row_key"
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
     """``docs`` with a number for each row that grows with its id; rows without
-    an id come last. Rows that share an id are spread by their text and by chance,
-    so that no task gets all of them."""
+    an id come last. A column ``row_key`` is replaced. Rows that share an id are
+    spread by their text and by chance, so that no task gets all of them."""
     ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), F.rand(0))
     return ordered.withColumn(ROW_KEY, F.monotonically_increasing_id())
 
@@ -40,10 +40,14 @@ def _by_key(docs: DataFrame) -> DataFrame:
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter; set ``lang`` where it is missing. It stays
     so if no document has a label to learn from."""
+    bound_arrow_batches(spark)
     keyed = with_row_keys(docs)
-    found = identify_languages(keyed, docs.where(~is_held_out(F.col("doc_id"))), keep=keyed.columns)
+    # Under other names, columns of the documents can't be taken for those of the result.
+    names = {name: name if name == "text" else f"own_{name}" for name in keyed.columns}
+    found = identify_languages(keyed.withColumnsRenamed(names), docs.where(~is_held_out(F.col("doc_id"))), keep=list(names.values()))
     known = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred"))
-    return found.where(known.isNotNull() | F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", known)).select(keyed.columns)
+    kept = found.where(known.isNotNull() | F.col("text").rlike(r"\p{L}")).withColumn("own_lang", F.coalesce("own_lang", known))
+    return kept.select(*(F.col(own).alias(name) for name, own in names.items()))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +58,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages that an earlier document has; drop documents of which nothing is left."""
-    cut = remove_repeats(_by_key(docs)).where("n_removed < n_words").select(F.col("doc_id").alias(ROW_KEY), F.col("text").alias("kept"))
-    kept = docs.join(cut, ROW_KEY).withColumn("text", F.col("kept")).withColumn("n_chars", F.char_length("kept").cast(docs.schema["n_chars"].dataType))
+    cut = remove_repeats(_by_key(docs)).where("n_removed < n_words").select(F.col("doc_id").alias(ROW_KEY), "text")
+    kept = docs.drop("text").join(cut, ROW_KEY).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return kept.select(docs.columns)
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,7 @@ from cardsettle import layout
 from cardsettle.operators import ledger as ledger_ops
 from cardsettle.operators import quality, star
 from cardsettle.plans.warehouse import Warehouse, sale_month
+from cardsettle.sources.folders import read_landing, write_files
 
 
 def uuid_like(*parts: Column) -> Column:
@@ -249,6 +251,45 @@ def daily_run(
     return run
 
 
+def archive_loaded(wh: Warehouse, files: DataFrame, archive: str) -> DataFrame:
+    """Copy loaded statements that only the remote folder has below ``archive``.
+
+    ``files`` lists both folders. Every name with status SUCESSO and no archive
+    file gets one at <yyyy>/<mm>/<name>, by the generation date in the ledger.
+    It doesn't matter which run loaded it, so the next run makes up for one that
+    stopped between its commit and this step. Returns ``target`` and ``new`` of
+    the files it dealt with."""
+    ledger = wh.ledger()
+    loaded = ledger_ops.ledger_status(ledger).where(F.col("status_processamento") == layout.STATUS_OK).join(ledger.select("id", "data_geracao"), "id")
+    folder = F.concat_ws("/", F.lit(archive.rstrip("/")), F.date_format("data_geracao", "yyyy/MM"), "nome_arquivo")
+    missing = ledger_ops.folder_presence(files).where("in_remote and not in_archive")
+    targets = missing.join(loaded.select(F.col("nome_arquivo").alias("file_name"), folder.alias("target")), "file_name").select("file_name", "target")
+    copies = star.chosen_copies(files).join(targets, "file_name")
+    done = f"{wh.root}/archived/run={new_load_id(now())}"
+    write_files(copies).write.parquet(done)
+    return wh.spark.read.schema("target string, new boolean").parquet(done)
+
+
+def run_on_folders(wh: Warehouse, remote: str | Sequence[str], archive: str, run_date: _dt.date, **gate_options) -> DailyRun:
+    """The daily run on real folders: load what is new or failed, then archive
+    what is loaded."""
+    files = read_landing(wh.spark, remote, archive)
+    run = daily_run(wh, files, run_date, **gate_options)
+    archive_loaded(wh, files, archive)
+    return run
+
+
+def archived_statements(wh: Warehouse, remote: str | Sequence[str], archive: str) -> DataFrame:
+    """file_name, status, archive_path, content_md5 of every statement name in the
+    folders; the latter two are of its first archive file by path."""
+    files = read_landing(wh.spark, remote, archive)
+    names = files.where(quality.is_statement_name(F.col("file_name")))
+    archived = F.when(F.col("folder") == layout.ARCHIVE, F.struct(F.col("file_path").alias("path"), F.md5("content").alias("md5")))
+    first = names.groupBy("file_name").agg(F.min(archived).alias("archived"))
+    status = ledger_ops.ledger_status(wh.ledger()).select(F.col("nome_arquivo").alias("file_name"), F.col("status_processamento").alias("status"))
+    return first.join(status, "file_name", "left").select("file_name", "status", F.col("archived.path").alias("archive_path"), F.col("archived.md5").alias("content_md5"))
+
+
 def run_summary(run: DailyRun) -> DataFrame:
     """Counts of one daily run: names planned per action, lines validated,
     files accepted and rejected."""

@@ -31,6 +31,7 @@ from cardsettle.operators import fees, quality
 from cardsettle.operators.ledger import ledger_status
 from cardsettle.plans.load import load_files
 from cardsettle.plans.warehouse import Warehouse
+from cardsettle.sources.folders import read_folder
 
 FACT_STREAM_COLUMNS = ["nsu_host_transacao", "valor_bruto_venda", "valor_liquido_venda", "codigo_produto"]
 
@@ -149,18 +150,29 @@ def start_load_stream(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 minute",
+    landing: str | None = None,
     **gate_options,
 ) -> StreamingQuery:
-    """Load each arriving statement file unless its name is already loaded."""
+    """Load each arriving statement file unless its name is already loaded.
+
+    Spark's file source never hands over empty files. With ``landing``, the folder
+    that ``files`` comes from, every batch also takes the empty statements there
+    that no run has tried since they arrived; the ledger says which were."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        candidates = batch.where(quality.is_statement_name(F.col("file_name")))
+        ledger = warehouse.ledger()
         loaded = (
-            ledger_status(warehouse.ledger())
+            ledger_status(ledger)
             .where(F.col("status_processamento") == layout.STATUS_OK)
             .select(F.col("nome_arquivo").alias("file_name"))
         )
-        todo = candidates.join(loaded, "file_name", "left_anti")
+        arrived = batch
+        if landing:
+            tried = ledger.groupBy(F.col("nome_arquivo").alias("file_name")).agg(F.max("data_processamento").alias("tried_at"))
+            empty = read_folder(batch.sparkSession, landing, layout.REMOTE).where("size_bytes = 0")
+            untried = empty.join(tried, "file_name", "left").where("tried_at is null or tried_at < modified_at")
+            arrived = batch.unionByName(untried.drop("tried_at"))
+        todo = arrived.where(quality.is_statement_name(F.col("file_name"))).join(loaded, "file_name", "left_anti")
         if todo.isEmpty():
             return
         load_files(warehouse, todo, _dt.date.today(), **gate_options)
@@ -169,6 +181,16 @@ def start_load_stream(
     return _trigger(writer, available_now, interval).start()
 
 
+def loaded_rows(files: DataFrame, warehouse: Warehouse, earlier: DataFrame) -> DataFrame:
+    """file_name, status, fact_rows of every statement name in ``files``: what its
+    ledger status is, and how many facts it has from loads that aren't in
+    ``earlier`` (load_id)."""
+    ids = warehouse.ledger().select(F.col("nome_arquivo").alias("file_name"), F.col("id").alias("file_id"))
+    new = warehouse.facts().join(earlier, "load_id", "left_anti").groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
+    rows = new.join(ids, "file_id").groupBy("file_name").agg(F.sum("n").alias("fact_rows"))
+    return load_stream_status(files, warehouse).join(rows, "file_name", "left").select("file_name", "status", F.coalesce("fact_rows", F.lit(0)).alias("fact_rows"))
+
+
 def load_stream_status(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Ledger status of every statement name seen by the stream."""
     names = files.where(quality.is_statement_name(F.col("file_name"))).select("file_name").distinct()

@@ -7,6 +7,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+#: Streams keep their state on local disk, so it may outgrow an executor's memory. Only changes go to the checkpoint.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "cardsettle", **conf: str) -> SparkSession:
     """A session with the settings these jobs assume: UTC, AQE on."""
     builder = SparkSession.builder.appName(app_name)
@@ -19,6 +26,7 @@ def build_session(master: str | None = None, app_name: str = "cardsettle", **con
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        **STATE_ON_DISK,
     }
     defaults.update(conf)
     for key, value in defaults.items():
@@ -26,6 +34,13 @@ def build_session(master: str | None = None, app_name: str = "cardsettle", **con
     return builder.getOrCreate()
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """The same for a session built elsewhere, unless it has settings of its own."""
+    for key, value in STATE_ON_DISK.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``; where
     that is unset, a folder in the warehouse, which is shared as well."""

@@ -5,7 +5,8 @@
   de-duplicated with ``dropDuplicates`` on the sale key across all batches
   (so a sale's forecast and settlement rows arriving months apart count
   once) and aggregated per product. No watermark is set on purpose: late
-  rows must still count, so the de-duplication state keeps every sale key.
+  rows must still count, so the de-duplication state keeps every sale key,
+  on disk.
 * :func:`start_rule_failure_stream` keeps per-rule failure counts current as
   statement files arrive. Each micro-batch is checked with the batch rule
   job and its per-file counts are written under its batch id, so a replayed
@@ -31,6 +32,7 @@ from cardsettle.operators import fees, quality
 from cardsettle.operators.ledger import ledger_status
 from cardsettle.plans.load import load_files
 from cardsettle.plans.warehouse import Warehouse
+from cardsettle.session import keep_state_on_disk
 from cardsettle.sources.folders import read_folder
 
 FACT_STREAM_COLUMNS = ["nsu_host_transacao", "valor_bruto_venda", "valor_liquido_venda", "codigo_produto"]
@@ -83,6 +85,7 @@ def start_mdr_by_product_stream(
 ) -> StreamingQuery:
     """Start the report stream; each batch writes the full current report
     under ``output/batch_id=<n>``. Read it with :func:`read_latest_snapshot`."""
+    keep_state_on_disk(facts.sparkSession)
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         _report_columns(batch).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")

@@ -33,6 +33,9 @@ def test_fee_stream_equals_batch_report_across_a_restart(spark, scratch, sf0001)
     # The same facts arriving again must not change the report.
     _arrive(first, f"{landing}/c", 1)
     streams.start_mdr_by_product_stream(src(), produto, out, ck).awaitTermination()
+    # RocksDB writes changes and snapshots; state in memory would be .delta files.
+    kept = {name.rsplit(".", 1)[-1] for _, _, names in os.walk(f"{ck}/state/0") for name in names if not name.startswith(".")}
+    assert kept & {"changelog", "zip"} and "delta" not in kept
     got = streams.read_latest_snapshot(spark, out).collect()
     assert got == fees.mdr_by_product(facts, produto).collect()
 

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from cardsettle import layout
 from cardsettle.operators import fees, ledger, quality, receivables, star
 from cardsettle.operators.rate_cards import card_rates, rate_card as _rate_card
-from cardsettle.plans import lifecycle
+from cardsettle.plans import fee_summary, lifecycle
 from cardsettle.plans import load as load_plans
 from cardsettle.plans.load import daily_run, load_files
 from cardsettle.plans.warehouse import Warehouse
 from cardsettle.session import new_work_dir
 from cardsettle.sources import statements
-from cardsettle.sources.tables import read_table
+from cardsettle.sources.tables import read_statement_table, read_table
 
 # The proposed card and the month the standard reports use.
 BASE_CARD = "proposta_2026_base"
@@ -164,7 +164,7 @@ def receivables_aging(spark: SparkSession, tables_dir: str, as_of: _dt.date = AG
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _t(spark, tables_dir, "statement_files")
+    return read_statement_table(spark, tables_dir)
 
 
 def statement_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,6 +368,26 @@ def daily_fee_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fees.monthly_fees(wh.facts(), wh.table("produto"))
 
 
+def fee_summary_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored fee summary after it is set up (step 0), after a daily load
+    (1), a reload (2) and a delete (3) of the first loaded file."""
+    files = _files(spark, tables_dir)
+    to_reload, to_delete = (_first_loaded_name(spark, tables_dir, with_copy) for with_copy in (True, False))
+    wh = warehouse_from_tables(spark, tables_dir, _ALL_TABLES)
+    steps = [
+        lambda: fee_summary.refresh(wh),
+        lambda: daily_run(wh, files, RUN_DATE),
+        lambda: to_reload and load_plans.reload_file(wh, files, to_reload, RUN_DATE),
+        lambda: to_delete and load_plans.delete_file(wh, to_delete),
+    ]
+    shown = new_work_dir(spark, "fee-summary")
+    for step_no, change in enumerate(steps):
+        change()
+        summary = fee_summary.stored_summary(wh).select(F.lit(step_no).alias("step_no"), "*")
+        summary.write.mode("append").parquet(shown)
+    return spark.read.schema(summary.schema).parquet(shown)
+
+
 def load_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a daily load and the retry of its failures recorded as wrong, per
     file, line and rule; line 0 stands for the whole file."""

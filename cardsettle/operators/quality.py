@@ -269,15 +269,14 @@ def typed_transactions(files: DataFrame, **gate_options) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def checked_lines(text: DataFrame, loja: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def checked_lines(text: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed detail lines with ``failures`` (failed rules and their values)
     and ``checks`` (failed table constraints C1-C3). The store key and
     attributes are also kept as text in ``s_`` columns.
 
-    ``loja`` is the store dimension; it decides which stores are new (C3).
-    """
-    known = loja.select(F.col(layout.STORE_KEY).alias("_known_store")).distinct()
-    with_rules = text.select(
+    C3 stands for a malformed company id here. It is a fault of new stores only,
+    so :func:`line_faults` looks up the stores of the lines that have it."""
+    typed = text.select(
         "file_path",
         "line_no",
         *keep,
@@ -285,22 +284,35 @@ def checked_lines(text: DataFrame, loja: DataFrame, keep: tuple[str, ...] = ())
         *[F.col(a).alias(f"s_{a}") for a in [layout.STORE_KEY, *layout.STORE_ATTRIBUTES]],
         *typed_columns(),
     )
-    joined = with_rules.join(
-        known, with_rules[f"s_{layout.STORE_KEY}"] == known["_known_store"], "left"
-    )
+    return typed.withColumn("checks", _failed_checks())
+
+
+def _failed_checks() -> Column:
     c1 = F.exists(
         F.array(*[F.col(c).isNull() for c in layout.REQUIRED_FACT_COLUMNS]), lambda x: x
     )
     c2 = F.coalesce(F.col("valor_bruto_venda") < 0, F.lit(False)) | F.coalesce(
         F.col("valor_liquido_venda") < 0, F.lit(False)
     ) | F.coalesce(F.year("data_transacao") < 2000, F.lit(False))
-    c3 = F.col("_known_store").isNull() & ~digits(F.col("s_cnpj_ec_pagamento"), 14)
-    checks = F.array_compact(
+    c3 = ~F.coalesce(digits(F.col("s_cnpj_ec_pagamento"), 14), F.lit(False))
+    return F.array_compact(
         F.array(F.when(c1, F.lit("C1")), F.when(c2, F.lit("C2")), F.when(c3, F.lit("C3")))
     )
-    return joined.withColumn("checks", checks).withColumn(
-        "known_store", F.col("_known_store").isNotNull()
-    ).drop("_known_store")
+
+
+def line_faults(checked: DataFrame, *keep: str) -> DataFrame:
+    """One row per rule or constraint that a checked line fails: the line, its
+    store, ``rule`` and the offending ``value`` (null for constraints)."""
+    no_value = F.lit(None).cast("string").alias("value")
+    faults = F.concat("failures", F.transform("checks", lambda c: F.struct(c.alias("rule"), no_value)))
+    return checked.select("file_path", *keep, "line_no", F.col(f"s_{layout.STORE_KEY}").alias(layout.STORE_KEY), F.inline(faults))
+
+
+def without_known_stores(faults: DataFrame, loja: DataFrame) -> DataFrame:
+    """``faults`` without malformed company ids of stores in ``loja``. Only
+    faults meet the store dimension, never the lines that are right."""
+    known = loja.select(layout.STORE_KEY, F.lit("C3").alias("rule"))
+    return faults.join(known, [layout.STORE_KEY, "rule"], "left_anti")
 
 
 CHECK_MESSAGES = {
@@ -346,8 +358,10 @@ def rule_failure_counts(errors: DataFrame) -> DataFrame:
 def constraint_violations(files: DataFrame, loja: DataFrame, **gate_options) -> DataFrame:
     """Per (file, line, check) that fails: C1 required values, C2 signs and
     years, C3 company ids of new stores."""
-    checked = checked_lines(_gated_text(files, **gate_options), loja)
-    return checked.select("file_path", "line_no", F.explode("checks").alias("check_id"))
+    checked = checked_lines(_gated_text(files, **gate_options))
+    store = F.col(f"s_{layout.STORE_KEY}").alias(layout.STORE_KEY)
+    faults = checked.select("file_path", "line_no", store, F.explode("checks").alias("rule"))
+    return without_known_stores(faults, loja).select("file_path", "line_no", F.col("rule").alias("check_id"))
 
 
 def store_sets(text: DataFrame) -> DataFrame:
@@ -388,53 +402,41 @@ def store_attribute_conflicts(files: DataFrame, loja: DataFrame, **gate_options)
 # ---------------------------------------------------------------------------
 
 
+def _fault_message(rule: Column, lines: Column) -> Column:
+    return F.concat(lookup(dict(rule_messages()) | CHECK_MESSAGES, rule), F.lit(" ("), lines, F.lit(" lines)"))
+
+
+def _conflict_message(store: Column, attribute_sets: Column) -> Column:
+    return F.concat(F.lit("identificacao_loja "), store, F.lit(": new store with "), attribute_sets, F.lit(" attribute sets"))
+
+
+def _gate_message(reason: Column) -> Column:
+    return F.concat(F.lit("header: "), reason)
+
+
+def _verdict(messages: Column) -> list[Column]:
+    """accepted and messages, from an array of distinct messages."""
+    accepted = F.size(messages) == 0
+    return [accepted.alias("accepted"), F.when(~accepted, F.array_join(F.array_sort(messages), "\n")).alias("messages")]
+
+
 def verdicts_of(
-    gate: DataFrame, checked: DataFrame, conflicts: DataFrame, key: Sequence[str] = ("file_path",)
+    gate: DataFrame, faults: DataFrame, conflicts: DataFrame, key: Sequence[str] = ("file_path",)
 ) -> DataFrame:
-    """All-or-nothing verdict per file copy from its gate row, its checked
-    lines and its store conflicts. Messages are distinct, sorted and joined
-    by newline; null when the copy is accepted. ``key`` tells apart several
+    """All-or-nothing verdict per file copy from its stored gate row, line
+    faults and store conflicts. Messages are distinct, sorted and joined by
+    newline; null when the copy is accepted. ``key`` tells apart several
     attempts to load one copy."""
-    spark = gate.sparkSession
-    rule_msgs = spark.createDataFrame(rule_messages(), "rule string, message string")
-    check_msgs = spark.createDataFrame(list(CHECK_MESSAGES.items()), "rule string, message string")
-    msg_lookup = rule_msgs.unionByName(check_msgs)
-
-    failed = (
-        checked.select(
-            *key,
-            F.explode(F.concat(F.transform("failures", lambda f: f["rule"]), F.col("checks"))).alias("rule"),
-        )
-        .groupBy(*key, "rule")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .join(F.broadcast(msg_lookup), "rule")
-        .select(*key, F.concat("message", F.lit(" ("), F.col("n"), F.lit(" lines)")).alias("message"))
-    )
+    failed = faults.groupBy(*key, "rule").agg(F.count(F.lit(1)).alias("n"))
+    fault_msgs = failed.select(*key, _fault_message(F.col("rule"), F.col("n")).alias("message"))
     conflict_msgs = conflicts.where(F.col("kind") == "new_conflict").select(
-        *key,
-        F.concat(
-            F.lit("identificacao_loja "),
-            F.col(layout.STORE_KEY),
-            F.lit(": new store with "),
-            F.col("attribute_sets"),
-            F.lit(" attribute sets"),
-        ).alias("message"),
+        *key, _conflict_message(F.col(layout.STORE_KEY), F.col("attribute_sets")).alias("message")
     )
     # Every copy contributes its gate row (a null message when it passes), so
     # the gate is read once and every copy gets exactly one verdict row.
-    gate_msgs = gate.select(
-        *key, F.when(F.col("reason").isNotNull(), F.concat(F.lit("header: "), F.col("reason"))).alias("message")
-    )
-    grouped = (
-        failed.unionByName(conflict_msgs)
-        .unionByName(gate_msgs)
-        .groupBy(*key)
-        .agg(F.array_sort(F.collect_set("message")).alias("msgs"))
-    )
-    accepted = F.size("msgs") == 0
-    return grouped.select(
-        *key, accepted.alias("accepted"), F.when(~accepted, F.array_join("msgs", "\n")).alias("messages")
-    )
+    gate_msgs = gate.select(*key, _gate_message(F.col("reason")).alias("message"))
+    grouped = fault_msgs.unionByName(conflict_msgs).unionByName(gate_msgs).groupBy(*key).agg(F.collect_set("message").alias("msgs"))
+    return grouped.select(*key, *_verdict(F.col("msgs")))
 
 
 def conflicts_of_checked(checked: DataFrame, loja: DataFrame) -> DataFrame:
@@ -447,12 +449,57 @@ def conflicts_of_checked(checked: DataFrame, loja: DataFrame) -> DataFrame:
     return store_attribute_conflicts_of(sets, loja)
 
 
+def file_findings(files: DataFrame, **gate_options) -> DataFrame:
+    """What one pass over the files finds out about each statement-named copy.
+
+    Rows are counted (``n`` lines) per file_path, ``rule``, store and
+    ``attributes``. A copy stopped at the gate has one row, with the gate's
+    ``reason``. Others have a row per failed rule, per store with malformed
+    company ids (C3), and per store and attribute set (no rule). Lines are
+    counted before they are shuffled, so a large file is no large group."""
+    gated = gated_files(files, **gate_options)
+    text = details_text(lines_of_rows(gated, "reason", keep_file=F.col("reason").isNull(), else_blank=True), keep=("reason",))
+    checked = checked_lines(text, keep=("reason",))
+    store = F.col(f"s_{layout.STORE_KEY}")
+    attributes = F.struct(*[F.col(f"s_{a}").alias(a) for a in layout.STORE_ATTRIBUTES])
+
+    def finding(rule: Column, store: Column, attributes: Column) -> Column:
+        return F.struct(rule.alias("rule"), store.alias(layout.STORE_KEY), attributes.alias("attributes"))
+
+    none, no_attributes = F.lit(None).cast("string"), F.when(F.lit(False), attributes)
+    faults = F.concat(F.transform("failures", lambda f: f["rule"]), F.col("checks"))
+    of_line = F.concat(
+        F.transform(faults, lambda rule: finding(rule, F.when(rule == "C3", store), no_attributes)),
+        F.array(finding(none, store, attributes)),
+    )
+    found = F.when(F.col("reason").isNull(), of_line).otherwise(F.array(finding(none, none, no_attributes)))
+    rows = checked.select("file_path", "reason", F.inline(found))
+    return rows.groupBy("file_path", "reason", "rule", layout.STORE_KEY, "attributes").agg(F.count(F.lit(1)).alias("n"))
+
+
 def file_verdicts(files: DataFrame, loja: DataFrame, **gate_options) -> DataFrame:
     """Verdict of every statement-named file copy, before anything is written.
-    Each branch of the verdict (rules, constraints, store sets) keeps only the
-    columns it needs, so the typed values it does not use are never built."""
-    gated = gated_files(files, **gate_options)
-    gate = gated.select(*GATE_COLUMNS)
-    checked = checked_lines(passing_text(gated), loja)
-    return verdicts_of(gate, checked, conflicts_of_checked(checked, loja))
 
+    File contents are read once. What meets the store dimension is one row per
+    file and store."""
+    is_set = F.col("attributes").isNotNull()
+    fault = F.when(F.col("rule") != "C3", _fault_message(F.col("rule"), F.col("n")))
+    per_store = file_findings(files, **gate_options).groupBy("file_path", layout.STORE_KEY).agg(
+        F.collect_list(F.coalesce(_gate_message(F.col("reason")), fault)).alias("faults"),
+        F.sum(F.when(F.col("rule") == "C3", F.col("n"))).alias("bad_ids"),
+        F.count_if(is_set).alias("attribute_sets"),
+    )
+    # Rows without a store are spread by their path. A store repeated in the
+    # dimension repeats rows that add no message.
+    known = loja.select(F.col(layout.STORE_KEY).alias("known_store"))
+    joined = per_store.join(known, F.coalesce(layout.STORE_KEY, "file_path") == F.col("known_store"), "left")
+    new = F.col("known_store").isNull()
+    conflict = F.when(new & (F.col("attribute_sets") >= 2), _conflict_message(F.col(layout.STORE_KEY), F.col("attribute_sets")))
+    per_file = joined.groupBy("file_path").agg(
+        F.flatten(F.collect_list("faults")).alias("faults"),
+        F.collect_list(conflict).alias("conflicts"),
+        F.sum(F.when(new, F.col("bad_ids"))).alias("bad_ids"),
+    )
+    bad_ids = F.array_compact(F.array(_fault_message(F.lit("C3"), F.col("bad_ids"))))
+    messages = per_file.select("file_path", F.array_distinct(F.concat("faults", "conflicts", bad_ids)).alias("msgs"))
+    return messages.select("file_path", *_verdict(F.col("msgs")))

@@ -18,33 +18,37 @@ def _archive_first():
     return F.when(F.col("folder") == layout.ARCHIVE, 0).otherwise(1)
 
 
-def chosen_copies(files: DataFrame) -> DataFrame:
-    """One copy per statement name: its archive copy if there is one (the
-    first by path if several), else its remote copy. All file columns kept."""
+def chosen_paths(files: DataFrame) -> DataFrame:
+    """file_path of one copy per statement name: its archive copy if there is
+    one (the first by path if several), else its remote copy."""
     names = files.where(quality.is_statement_name(F.col("file_name")))
-    pick = names.groupBy("file_name").agg(
+    return names.groupBy("file_name").agg(
         F.min(F.struct(_archive_first().alias("rank"), F.col("file_path"))).alias("m")
     ).select(F.col("m.file_path").alias("file_path"))
-    return names.join(pick, "file_path", "left_semi")
 
 
-def checked_copies(copies: DataFrame, loja: DataFrame, **gate_options) -> tuple[DataFrame, DataFrame]:
+def chosen_copies(files: DataFrame) -> DataFrame:
+    """The rows of ``files`` that :func:`chosen_paths` names."""
+    names = files.where(quality.is_statement_name(F.col("file_name")))
+    return names.join(chosen_paths(files), "file_path", "left_semi")
+
+
+def checked_copies(copies: DataFrame, **gate_options) -> tuple[DataFrame, DataFrame]:
     """Gate rows and checked detail lines (with ``file_name``) of ``copies``."""
     gated = quality.gated_files(copies, **gate_options)
     gate = gated.select(*quality.GATE_COLUMNS)
     text = quality.passing_text(gated, "file_name")
-    return gate, quality.checked_lines(text, loja, keep=("file_name",))
+    return gate, quality.checked_lines(text, keep=("file_name",))
 
 
 def accepted_lines(files: DataFrame, loja: DataFrame, **gate_options) -> DataFrame:
     """Typed detail lines of the chosen copies that are accepted as a whole.
-    The verdict branch keeps only rule, constraint and store columns; the
-    rows branch is semi-joined with the accepted paths (one row per file)."""
-    copies = chosen_copies(files)
-    gate, checked = checked_copies(copies, loja, **gate_options)
-    verdicts = quality.verdicts_of(gate, checked, quality.conflicts_of_checked(checked, loja))
-    accepted = verdicts.where("accepted").select("file_path")
-    return checked.join(accepted, "file_path", "left_semi")
+
+    File contents are read twice: for the verdicts of all copies, and for the
+    lines of the accepted ones, which are picked before they are decoded."""
+    accepted = quality.file_verdicts(files, loja, **gate_options).where("accepted").select("file_path")
+    chosen = chosen_paths(files).join(accepted, "file_path", "left_semi")
+    return checked_copies(files.join(chosen, "file_path", "left_semi"), **gate_options)[1]
 
 
 def fact_rows(accepted: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ Only per-file verdicts and small per-run counts ever reach the driver.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,7 +24,8 @@ from pyspark.sql import functions as F
 from cardsettle import layout
 from cardsettle.operators import ledger as ledger_ops
 from cardsettle.operators import quality, star
-from cardsettle.plans.warehouse import Warehouse, sale_month
+from cardsettle.plans import fee_summary
+from cardsettle.plans.warehouse import Warehouse, new_load_id, now, sale_month
 from cardsettle.sources.folders import read_landing, write_files
 
 
@@ -38,15 +38,6 @@ def uuid_like(*parts: Column) -> Column:
     )
 
 
-def now() -> _dt.datetime:
-    """Wall-clock time of a run (UTC, without zone), as the ledger records it."""
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-
-
-def new_load_id(at: _dt.datetime) -> str:
-    return f"{at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-
-
 def archive_path(file_name: Column, generated: Column) -> Column:
     """Where a loaded file is archived: ``arquivo/extratos/<yyyy>/<mm>/<name>``."""
     return F.concat_ws("/", F.lit("arquivo/extratos"), F.date_format(generated, "yyyy"), F.date_format(generated, "MM"), file_name)
@@ -94,42 +85,38 @@ def load_files(
     star.chosen_copies(files).select("file_path").write.mode("overwrite").parquet(f"{staging}/copies")
     chosen = spark.read.parquet(f"{staging}/copies")
     copies = files.join(chosen, "file_path", "left_semi")
-    gate, checked = _stored_checks(copies, loja, staging, **gate_options)
+    gate, checked = _stored_checks(copies, staging, **gate_options)
     run = [F.lit(load_id).alias("load_id"), F.lit(run_date).alias("run_date"), F.lit(run_at).cast("timestamp_ntz").alias("run_at")]
     conflicts = quality.conflicts_of_checked(checked, loja).select("*", run[0])
-    _record_runs(wh, gate.select("*", *run), _faulty_lines(checked).select("*", run[0]), conflicts, checked, loja, staging)
+    faults = quality.without_known_stores(quality.line_faults(checked, "file_name"), loja).select("*", run[0])
+    _record_runs(wh, gate.select("*", *run), faults, conflicts, checked, loja, staging)
     wh.commit(load_id, run_at)
+    fee_summary.follow(wh)
     return LoadRun(wh, load_id, staging)
 
 
-def _stored_checks(copies: DataFrame, loja: DataFrame, staging: str, **gate_options) -> tuple[DataFrame, DataFrame]:
+def _stored_checks(copies: DataFrame, staging: str, **gate_options) -> tuple[DataFrame, DataFrame]:
     """Gate rows and checked lines of ``copies``, stored in the staging folder."""
     stored = []
-    for name, df in zip(("gate", "checked"), star.checked_copies(copies, loja, **gate_options), strict=True):
+    for name, df in zip(("gate", "checked"), star.checked_copies(copies, **gate_options), strict=True):
         df.write.mode("overwrite").parquet(f"{staging}/{name}")
         stored.append(copies.sparkSession.read.schema(df.schema).parquet(f"{staging}/{name}"))
     return stored[0], stored[1]
 
 
-def _faulty_lines(checked: DataFrame) -> DataFrame:
-    return checked.where((F.size("failures") > 0) | (F.size("checks") > 0)).select(
-        "file_path", "file_name", "line_no", F.col(f"s_{layout.STORE_KEY}").alias(layout.STORE_KEY), "failures", "checks"
-    )
-
-
 def _record_runs(
-    wh: Warehouse, attempts: DataFrame, faulty: DataFrame, conflicts: DataFrame, checked: DataFrame, loja: DataFrame, staging: str
+    wh: Warehouse, attempts: DataFrame, faults: DataFrame, conflicts: DataFrame, checked: DataFrame, loja: DataFrame, staging: str
 ) -> None:
     """Decide every attempt and write the facts, new dimension keys,
     violations, report and ledger rows of its run; the caller commits.
 
     ``attempts`` has the gate row of each copy tried, with ``load_id``,
-    ``run_date`` and ``run_at`` of the run that tried it. ``faulty`` and
+    ``run_date`` and ``run_at`` of the run that tried it. ``faults`` and
     ``conflicts`` have what was wrong with it then. A copy may be tried by many
     runs but is accepted by one at most."""
     spark = wh.spark
     attempt = ["file_path", "load_id"]
-    verdicts = quality.verdicts_of(attempts, faulty, conflicts, attempt)
+    verdicts = quality.verdicts_of(attempts, faults, conflicts, attempt)
     attempts.join(verdicts, attempt).write.mode("overwrite").parquet(f"{staging}/decided")
     decided = spark.read.parquet(f"{staging}/decided")
     status = F.when(F.col("accepted"), F.lit(layout.STATUS_OK)).otherwise(F.lit(layout.STATUS_FAILED))
@@ -165,8 +152,7 @@ def _record_runs(
         _append_new_dimensions(wh, accepted, loja)
 
     no_value = F.lit(None).cast("string").alias("value")
-    by_rule = F.concat("failures", F.transform("checks", lambda c: F.struct(c.alias("rule"), no_value)))
-    lines = faulty.select("load_id", "file_name", "file_path", "line_no", F.inline(by_rule))
+    lines = faults.select("load_id", "file_name", "file_path", "line_no", "rule", "value")
     whole_file = attempts.select("load_id", "file_name", "file_path", F.lit(0).alias("line_no"), F.col("reason").alias("rule"), no_value)
     rejected = whole_file.where("rule is not null")
     disputed = whole_file.join(conflicts.where("kind = 'new_conflict'"), attempt, "left_semi").withColumn("rule", F.lit("new_conflict"))
@@ -245,6 +231,7 @@ def daily_run(
     run = DailyRun(wh, plan_path, None)
     to_process = run.plan().where(F.col("action") == "process").select("file_name")
     if to_process.isEmpty():
+        fee_summary.follow(wh)
         return run
     chosen = files.join(to_process, "file_name", "left_semi")
     run.load = load_files(wh, chosen, run_date, run_at, **gate_options)
@@ -366,6 +353,7 @@ def delete_file(wh: Warehouse, file_name: str, at: _dt.datetime | None = None) -
         wh.delete_ledger_rows(file_name, del_id, at)
         wh.commit(del_id, at, HIDDEN)
         finish_deletes(wh)
+        fee_summary.follow(wh)
 
     return spark.createDataFrame(
         [(file_name, known, int(removed or 0))], "file_name string, deleted boolean, facts_removed bigint"
@@ -419,8 +407,8 @@ def backfill_by_day(wh: Warehouse, files: DataFrame, **gate_options) -> DataFram
     spans = spark.read.parquet(f"{staging}/spans")
 
     loja = wh.dimension("loja")
-    gate, checked = _stored_checks(files.join(spans.select("file_path"), "file_path", "left_semi"), loja, staging, **gate_options)
-    accepted, known = _acceptance_days(spans, gate, checked, len(days), staging)
+    gate, checked = _stored_checks(files.join(spans.select("file_path"), "file_path", "left_semi"), staging, **gate_options)
+    accepted, known = _acceptance_days(spans, gate, checked, loja, len(days), staging)
 
     last = F.least(F.col("until") - 1, F.col("accepted_on"))
     tried = spans.join(accepted.select("file_name", "accepted_on"), "file_name", "left").withColumn("last", last).where("first <= last")
@@ -432,11 +420,12 @@ def backfill_by_day(wh: Warehouse, files: DataFrame, **gate_options) -> DataFram
         found = found.join(tried.select("file_path", "load_id", "day"), "file_path").join(known, layout.STORE_KEY, "left")
         return found.withColumn("is_known", F.coalesce(F.col("known_from") <= F.col("day"), F.lit(False)))
 
-    faulty = as_of_each_day(_faulty_lines(checked))
-    faulty = faulty.withColumn("checks", F.when(F.col("is_known"), F.array_remove("checks", "C3")).otherwise(F.col("checks")))
+    faults = quality.without_known_stores(quality.line_faults(checked, "file_name"), loja)
+    faults = as_of_each_day(faults).where("rule != 'C3' or not is_known")
     conflicts = as_of_each_day(quality.conflicts_of_checked(checked, loja)).where("not is_known")
-    _record_runs(wh, gate.join(tried, "file_path"), faulty, conflicts, checked, loja, staging)
+    _record_runs(wh, gate.join(tried, "file_path"), faults, conflicts, checked, loja, staging)
     wh.commit_runs([(load_id, run_at) for _, _, load_id, run_at in runs])
+    fee_summary.follow(wh)
 
     counts = spark.read.parquet(f"{staging}/decided").groupBy("load_id").agg(
         F.count(F.lit(1)).alias("processed"), F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")
@@ -446,7 +435,7 @@ def backfill_by_day(wh: Warehouse, files: DataFrame, **gate_options) -> DataFram
     )
 
 
-def _acceptance_days(spans: DataFrame, gate: DataFrame, checked: DataFrame, n_days: int, staging: str) -> tuple[DataFrame, DataFrame]:
+def _acceptance_days(spans: DataFrame, gate: DataFrame, checked: DataFrame, loja: DataFrame, n_days: int, staging: str) -> tuple[DataFrame, DataFrame]:
     """(file_name, file_path, accepted_on) of the names that are accepted some
     day, and (store, known_from) of the stores they bring.
 
@@ -461,8 +450,9 @@ def _acceptance_days(spans: DataFrame, gate: DataFrame, checked: DataFrame, n_da
     spans.join(broken, "file_path", "left_anti").write.parquet(f"{staging}/sound")
     sound = spark.read.parquet(f"{staging}/sound")
     attributes = [f"s_{a}" for a in layout.STORE_ATTRIBUTES]
-    stores = checked.where("not known_store").groupBy("file_path", F.col(f"s_{layout.STORE_KEY}").alias(layout.STORE_KEY), *attributes)
-    stores = stores.agg(F.max(F.array_contains("checks", "C3")).alias("bad_id")).groupBy("file_path", layout.STORE_KEY)
+    stores = checked.groupBy("file_path", F.col(f"s_{layout.STORE_KEY}").alias(layout.STORE_KEY), *attributes)
+    stores = stores.agg(F.max(F.array_contains("checks", "C3")).alias("bad_id")).join(loja, layout.STORE_KEY, "left_anti")
+    stores = stores.groupBy("file_path", layout.STORE_KEY)
     stores.agg((F.max("bad_id") | (F.count(F.lit(1)) > 1)).alias("waits")).write.parquet(f"{staging}/new-stores")
     stores = spark.read.parquet(f"{staging}/new-stores")
 

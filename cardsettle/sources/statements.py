@@ -16,26 +16,11 @@ from cardsettle import layout
 from cardsettle.functions.text import cut, decode_latin1, implied_decimal, split_lines, strip, zfill
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Spread file rows over at least as many tasks as the cluster has cores.
-
-    A listing of many small statement files can arrive as a handful of
-    splits, which would parse every line in a few tasks. Large inputs already
-    have enough splits and are left as they are, so this adds no shuffle at
-    scale; small ones are hash-partitioned by path."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores, "file_path")
-
-
 def with_lines(files: DataFrame) -> DataFrame:
     """Replace ``content`` with ``lines`` (the decoded lines of the file) and
-    ``line_count``. Files are decoded once, where they are read; the decoded
-    rows are then spread so that per-line work runs on every core."""
+    ``line_count``. Files are decoded where they are read."""
     lines = split_lines(decode_latin1(F.col("content")))
-    decoded = files.withColumn("lines", lines).withColumn("line_count", F.size("lines")).drop("content")
-    return spread(decoded)
+    return files.withColumn("lines", lines).withColumn("line_count", F.size("lines")).drop("content")
 
 
 def statement_lines(files: DataFrame) -> DataFrame:
@@ -160,23 +145,27 @@ def detail_lines(files: DataFrame, *extra: str) -> DataFrame:
     return lines_of_rows(with_lines(files.select("file_path", "content", *extra)), *extra)
 
 
-def lines_of_rows(base: DataFrame, *extra: str, keep_file: Column | None = None) -> DataFrame:
+def lines_of_rows(base: DataFrame, *extra: str, keep_file: Column | None = None, else_blank: bool = False) -> DataFrame:
     """Detail lines of file rows that already carry ``lines``/``line_count``.
 
-    With ``keep_file``, files where it is false contribute no lines. This is
-    done inside the explode rather than as a filter on the files: a filter
+    With ``keep_file``, files where it is false contribute no lines, or one
+    row with a null line if ``else_blank``. This is done inside the explode rather than as a filter on the files: a filter
     on values computed from the decoded lines would be pushed down to the
     scan and decode every file once per reference."""
     middle = _middle(F.col("lines"), F.col("line_count"))
     if keep_file is not None:
         middle = F.when(keep_file, middle)
+    wanted = F.col("line").startswith(layout.DETAIL_TYPE)
+    if else_blank:
+        middle = F.coalesce(middle, F.array(F.lit(None).cast("string")))
+        wanted = F.col("line").isNull() | wanted
     return (
         base.select(
             "file_path",
             *extra,
             F.posexplode(middle).alias("pos", "line"),
         )
-        .where(F.col("line").startswith(layout.DETAIL_TYPE))
+        .where(wanted)
         .select("file_path", *extra, (F.col("pos") + 2).cast("int").alias("line_no"), "line")
     )
 

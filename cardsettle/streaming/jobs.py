@@ -31,9 +31,9 @@ from cardsettle import layout
 from cardsettle.operators import fees, quality
 from cardsettle.operators.ledger import ledger_status
 from cardsettle.plans.load import load_files
-from cardsettle.plans.warehouse import Warehouse
+from cardsettle.plans.warehouse import Warehouse, new_load_id, now
 from cardsettle.session import keep_state_on_disk
-from cardsettle.sources.folders import read_folder
+from cardsettle.sources.folders import read_empty_files
 
 FACT_STREAM_COLUMNS = ["nsu_host_transacao", "valor_bruto_venda", "valor_liquido_venda", "codigo_produto"]
 
@@ -159,31 +159,52 @@ def start_load_stream(
     """Load each arriving statement file unless its name is already loaded.
 
     Spark's file source never hands over empty files. With ``landing``, the folder
-    that ``files`` comes from, every batch also takes the empty statements there
-    that no run has tried since they arrived; the ledger says which were."""
+    that ``files`` comes from, the stream also takes the empty statements there
+    that no run has tried since they arrived; the ledger says which were. It lists
+    the folder as often as the file source does: once if it only takes what is
+    there (``available_now``), else for every batch."""
+    listed = False
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        ledger = warehouse.ledger()
-        loaded = (
-            ledger_status(ledger)
-            .where(F.col("status_processamento") == layout.STATUS_OK)
-            .select(F.col("nome_arquivo").alias("file_name"))
-        )
+        nonlocal listed
         arrived = batch
-        if landing:
-            tried = ledger.groupBy(F.col("nome_arquivo").alias("file_name")).agg(F.max("data_processamento").alias("tried_at"))
-            empty = read_folder(batch.sparkSession, landing, layout.REMOTE).where("size_bytes = 0")
-            untried = empty.join(tried, "file_name", "left").where("tried_at is null or tried_at < modified_at")
-            arrived = batch.unionByName(untried.drop("tried_at"))
-        todo = arrived.where(quality.is_statement_name(F.col("file_name"))).join(loaded, "file_name", "left_anti")
-        if todo.isEmpty():
-            return
-        load_files(warehouse, todo, _dt.date.today(), **gate_options)
+        if landing and not (available_now and listed):
+            arrived = batch.unionByName(_untried_empty_files(batch.sparkSession, landing, warehouse))
+        todo = _not_loaded(arrived, warehouse)
+        if not todo.isEmpty():
+            load_files(warehouse, arrived.join(todo, "file_name", "left_semi"), _dt.date.today(), **gate_options)
+        listed = True
 
     writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load_batch)
     return _trigger(writer, available_now, interval).start()
 
 
+def _attempts(names: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Ledger rows of the given file names. A batch has few names and the ledger
+    has every load ever made, so it is cut down to them before anything else."""
+    return warehouse.ledger().join(names.select(F.col("file_name").alias("nome_arquivo")), "nome_arquivo", "left_semi")
+
+
+def _untried_empty_files(spark: SparkSession, landing: str, warehouse: Warehouse) -> DataFrame:
+    """Empty files of the landing folder without an attempt since they arrived."""
+    empty = read_empty_files(spark, landing, layout.REMOTE)
+    tried = _attempts(empty, warehouse).groupBy(F.col("nome_arquivo").alias("file_name")).agg(F.max("data_processamento").alias("tried_at"))
+    return empty.join(tried, "file_name", "left").where("tried_at is null or tried_at < modified_at").drop("tried_at")
+
+
+def _not_loaded(arrived: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Statement names in ``arrived`` that aren't loaded. They are stored, so the
+    ledger is read once for a batch, not again by every step of its load."""
+    spark = arrived.sparkSession
+    staging = f"{warehouse.root}/staging/arrived={new_load_id(now())}"
+    arrived.where(quality.is_statement_name(F.col("file_name"))).select("file_name").distinct().write.parquet(f"{staging}/names")
+    names = spark.read.schema("file_name string").parquet(f"{staging}/names")
+    status = ledger_status(_attempts(names, warehouse)).where(F.col("status_processamento") == layout.STATUS_OK)
+    loaded = status.select(F.col("nome_arquivo").alias("file_name"))
+    names.join(loaded, "file_name", "left_anti").write.parquet(f"{staging}/todo")
+    return spark.read.schema("file_name string").parquet(f"{staging}/todo")
+
+
 def loaded_rows(files: DataFrame, warehouse: Warehouse, earlier: DataFrame) -> DataFrame:
     """file_name, status, fact_rows of every statement name in ``files``: what its
     ledger status is, and how many facts it has from loads that aren't in
